@@ -30,16 +30,22 @@ _DEC = f"decimal({INPUT_DECIMAL.precision},{INPUT_DECIMAL.scale})"
 _WIDE_DEC = "decimal(28,9)"
 
 
+def parse_date_trimmed(t: Column) -> Column:
+    return F.when(t.rlike(DATE_SHAPE) & ~t.startswith("0000"), t.try_cast("date"))
+
+
 def parse_date(c: str | Column) -> Column:
     """`YYYY-M-D` text naming a real calendar date, year 0001 or later."""
-    t = trim_ws(c)
-    return F.when(t.rlike(DATE_SHAPE) & ~t.startswith("0000"), t.try_cast("date"))
+    return parse_date_trimmed(trim_ws(c))
+
+
+def parse_integer_trimmed(t: Column) -> Column:
+    return F.when(t.rlike(INTEGER_SHAPE), t.try_cast("bigint"))
 
 
 def parse_integer(c: str | Column) -> Column:
     """An optional sign and decimal digits within the signed 64-bit range."""
-    t = trim_ws(c)
-    return F.when(t.rlike(INTEGER_SHAPE), t.try_cast("bigint"))
+    return parse_integer_trimmed(trim_ws(c))
 
 
 def clean_money_text(c: str | Column) -> Column:
@@ -51,16 +57,23 @@ def clean_money_text(c: str | Column) -> Column:
     Without a comma, keep digits, dots and minus signs (`(5.00)` becomes `5.00`,
     `1e3` becomes `13`).
     """
-    t = trim_ws(c)
+    return clean_money_text_trimmed(trim_ws(c))
+
+
+def clean_money_text_trimmed(t: Column) -> Column:
     with_comma = F.translate(F.regexp_replace(t, r"[^0-9,.\-]", ""), ",.", ".")
     without_comma = F.regexp_replace(t, r"[^0-9.\-]", "")
     return F.when(t.contains(","), with_comma).otherwise(without_comma)
 
 
+def parse_money_trimmed(t: Column) -> Column:
+    s = clean_money_text_trimmed(t)
+    return F.when(s.rlike(MONEY_SHAPE), s.try_cast(_DEC))
+
+
 def parse_money(c: str | Column) -> Column:
     """Money text as decimal(18,9); NULL when unreadable or 10^9 or more."""
-    s = clean_money_text(c)
-    return F.when(s.rlike(MONEY_SHAPE), s.try_cast(_DEC))
+    return parse_money_trimmed(trim_ws(c))
 
 
 def parse_percent(c: str | Column, decimal_comma: bool = False) -> Column:
@@ -72,7 +85,10 @@ def parse_percent(c: str | Column, decimal_comma: bool = False) -> Column:
     as a decimal point instead, so `7,5%` is 7.5%. Text without `%` is already
     a fraction; its commas become dots (`0,15` is 0.15).
     """
-    t = trim_ws(c)
+    return parse_percent_trimmed(trim_ws(c), decimal_comma)
+
+
+def parse_percent_trimmed(t: Column, decimal_comma: bool = False) -> Column:
     if decimal_comma:
         pct_text = F.regexp_replace(F.translate(t, ",", "."), r"[^0-9.\-]", "")
     else:
@@ -87,7 +103,11 @@ def parse_percent(c: str | Column, decimal_comma: bool = False) -> Column:
 
 def parse_flag(c: str | Column) -> Column:
     """`TRUE` or `FALSE` in any case to a boolean; anything else NULL."""
-    u = F.upper(trim_ws(c))
+    return parse_flag_trimmed(trim_ws(c))
+
+
+def parse_flag_trimmed(t: Column) -> Column:
+    u = F.upper(t)
     return F.when(u == F.lit("TRUE"), F.lit(True)).when(u == F.lit("FALSE"), F.lit(False))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesline.functions import parsing
 from salesline.functions.decimals import row_net_revenue
-from salesline.functions.text import clean_lower, clean_text, clean_upper
+from salesline.functions.text import clean_lower, clean_text, clean_upper, trim_ws
 from salesline.schema import (
     ALLOWED_PAYMENT_STATUSES,
     FACT_COLUMNS,
@@ -56,77 +56,100 @@ def normalize_case(
     return df.withColumns(exprs)
 
 
-def parsed_columns(decimal_comma_percent: bool = False) -> dict[str, Column]:
-    """Parsed value of every staging column, computed from the raw text."""
-    exprs: dict[str, Column] = {c: clean_text(c) for c in TEXT_COLUMNS}
+def parsed_from_trimmed(decimal_comma_percent: bool = False) -> dict[str, Column]:
+    """Parsed value of every staging column, from columns already trimmed."""
+    c = F.col
+    exprs: dict[str, Column] = {n: F.nullif(c(n), F.lit("")) for n in TEXT_COLUMNS}
     exprs.update(
         {
-            "order_date": parsing.parse_date("order_date"),
-            "state": clean_upper("state"),
-            "quantity": parsing.parse_integer("quantity"),
-            "unit_price": parsing.parse_money("unit_price"),
-            "discount_pct": parsing.parse_percent("discount_pct", decimal_comma=decimal_comma_percent),
-            "shipping_cost": parsing.parse_money("shipping_cost"),
-            "payment_status": clean_lower("payment_status"),
-            "returned": parsing.parse_flag("returned"),
+            "order_date": parsing.parse_date_trimmed(c("order_date")),
+            "state": F.upper(F.nullif(c("state"), F.lit(""))),
+            "quantity": parsing.parse_integer_trimmed(c("quantity")),
+            "unit_price": parsing.parse_money_trimmed(c("unit_price")),
+            "discount_pct": parsing.parse_percent_trimmed(c("discount_pct"), decimal_comma_percent),
+            "shipping_cost": parsing.parse_money_trimmed(c("shipping_cost")),
+            "payment_status": F.lower(F.nullif(c("payment_status"), F.lit(""))),
+            "returned": parsing.parse_flag_trimmed(c("returned")),
         }
     )
-    return {c: exprs[c] for c in PARSED_COLUMNS}
+    return {n: exprs[n] for n in PARSED_COLUMNS}
+
+
+def project_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Project `exprs` so that later expressions and filters stay above this point.
+
+    Catalyst would otherwise substitute the parse expressions into a later
+    filter and push it below the deduplication, parsing every column twice
+    and doing the first pass before the shuffle, where the scan may have few
+    tasks; it would also inline a trimmed value into each of its uses.
+    Inlining a one-element array of structs is a generator, which predicates
+    and projections are not pushed through, so the expressions run once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
 
 
-def parse_staging(raw: DataFrame, decimal_comma_percent: bool = False) -> DataFrame:
-    """The sixteen columns parsed to their fact types, one row per input row."""
-    exprs = parsed_columns(decimal_comma_percent)
-    return raw.select(*[exprs[c].alias(c) for c in PARSED_COLUMNS])
+def parse_staging(raw: DataFrame, decimal_comma_percent: bool = False, keep_raw: bool = False) -> DataFrame:
+    """The sixteen columns parsed to their fact types, one row per input row.
+
+    Each column is trimmed once, then parsed once. With `keep_raw`, the raw
+    text is kept as `raw_<column>` next to the parsed columns.
+    """
+    raw_cols = {f"raw_{n}": F.col(n) for n in STAGING_COLUMNS} if keep_raw else {}
+    trimmed = project_once(raw, {**raw_cols, **{n: trim_ws(n) for n in STAGING_COLUMNS}})
+    parsed = parsed_from_trimmed(decimal_comma_percent)
+    return project_once(trimmed, {**{n: F.col(n) for n in raw_cols}, **parsed})
 
 
 def validity_rules() -> list[tuple[str, Column]]:
-    """Named failure conditions over parsed columns, in reporting order.
+    """Named rules over parsed columns, in reporting order, as passing conditions.
 
-    A row is valid when none holds. Each condition is true for a NULL tested
-    value, so a NULL always rejects.
+    Each condition is NULL when its tested value is NULL, and a filter drops
+    NULL, so a NULL always rejects. Every parsed column is read once, which
+    keeps the generated code of the filter small after Catalyst pushes it below
+    the deduplication.
     """
     c = F.col
     return [
-        ("missing_order_id", c("order_id").isNull()),
-        ("invalid_quantity", c("quantity").isNull() | (c("quantity") <= 0)),
-        ("invalid_date", c("order_date").isNull()),
-        ("missing_category", c("product_category").isNull()),
-        ("missing_product", c("product_name").isNull()),
-        ("missing_region", c("region").isNull()),
-        ("missing_channel", c("channel").isNull()),
-        ("invalid_unit_price", c("unit_price").isNull() | (c("unit_price") < 0)),
-        ("invalid_discount", c("discount_pct").isNull() | ~c("discount_pct").between(0, 1)),
-        ("invalid_shipping_cost", c("shipping_cost").isNull() | (c("shipping_cost") < 0)),
-        (
-            "invalid_payment_status",
-            c("payment_status").isNull() | ~c("payment_status").isin(*ALLOWED_PAYMENT_STATUSES),
-        ),
-        ("invalid_returned", c("returned").isNull()),
+        ("missing_order_id", c("order_id").isNotNull()),
+        ("invalid_quantity", c("quantity") > 0),
+        ("invalid_date", c("order_date").isNotNull()),
+        ("missing_category", c("product_category").isNotNull()),
+        ("missing_product", c("product_name").isNotNull()),
+        ("missing_region", c("region").isNotNull()),
+        ("missing_channel", c("channel").isNotNull()),
+        ("invalid_unit_price", c("unit_price") >= 0),
+        ("invalid_discount", c("discount_pct").between(0, 1)),
+        ("invalid_shipping_cost", c("shipping_cost") >= 0),
+        ("invalid_payment_status", c("payment_status").isin(*ALLOWED_PAYMENT_STATUSES)),
+        ("invalid_returned", c("returned").isNotNull()),
     ]
 
 
+def passes_all_rules() -> Column:
+    cond = None
+    for _, ok in validity_rules():
+        cond = ok if cond is None else cond & ok
+    return cond
+
+
 def first_failed_rule() -> Column:
     """Name of the first failing rule, NULL for a valid row."""
     reason = None
-    for name, failed in validity_rules():
+    for name, ok in validity_rules():
+        failed = F.coalesce(~ok, F.lit(True))
         reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
     return reason
 
 
 def classify(distinct_raw: DataFrame, decimal_comma_percent: bool = False) -> DataFrame:
     """Raw text (as `raw_<column>`), parsed columns and the rejection reason."""
-    exprs = parsed_columns(decimal_comma_percent)
-    view = distinct_raw.select(
-        *[F.col(c).alias(f"raw_{c}") for c in STAGING_COLUMNS],
-        *[exprs[c].alias(c) for c in PARSED_COLUMNS],
-    )
+    view = parse_staging(distinct_raw, decimal_comma_percent, keep_raw=True)
     return view.withColumn(REJECTION_REASON, first_failed_rule())
 
 
 def keep_valid(parsed: DataFrame) -> DataFrame:
     """Rows of a parsed table passing all validity rules."""
-    return parsed.where(first_failed_rule().isNull())
+    return parsed.where(passes_all_rules())
 
 
 def with_net_revenue(valid: DataFrame) -> DataFrame:

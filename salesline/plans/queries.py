@@ -301,24 +301,31 @@ def validation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.scorecard(raw, clean.build_fact(raw), checks.ScorecardExpectations())
 
 
-def _fact_and_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    f = fact(spark, data_dir)
-    return f, {name: build(f) for name, build in marts.MART_BUILDERS.items()}
+def _stored_fact_and_marts(spark: SparkSession, data_dir: str, label: str):
+    """Publish the fact and the five marts once, and read them back.
+
+    Checks that read the fact and several marts then scan stored columns
+    instead of cleaning the staging table once per mart.
+    """
+    run = new_run(spark, label)
+    published = jobs.build_clean_fact(run, staging(spark, data_dir))
+    jobs.refresh_aggregate_marts(run, published)
+    return published, jobs.stored_marts(run)
 
 
 def reconcile_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    f, m = _fact_and_marts(spark, data_dir)
+    f, m = _stored_fact_and_marts(spark, data_dir, "reconcile")
     return checks.reconcile_totals(f, m)
 
 
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, m = _fact_and_marts(spark, data_dir)
+    _, m = _stored_fact_and_marts(spark, data_dir, "mart-sizes")
     return checks.table_row_counts(m)
 
 
 def reconcile_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fact(spark, data_dir)
-    return checks.reconcile_returns(marts.category_returns(f), f)
+    f, m = _stored_fact_and_marts(spark, data_dir, "returns-check")
+    return checks.reconcile_returns(m["agg_category_returns"], f)
 
 
 def run_quality_review(spark: SparkSession, data_dir: str) -> DataFrame:

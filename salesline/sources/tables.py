@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -61,12 +60,28 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records seen by this store, per table. A table is listed once
+        # and then kept current with this store's own commits; one store
+        # instance is the single writer of its tables during a run.
+        self._known: dict[str, list[Commit]] = {}
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
     def commits(self, name: str) -> list[Commit]:
         """All commit records of a table, oldest first (one small JSON file each)."""
+        if name not in self._known:
+            self._known[name] = self._list_commits(name)
+        return list(self._known[name])
+
+    def refresh(self, name: str | None = None) -> None:
+        """Forget listed commits, so the next access lists the folder again."""
+        if name is None:
+            self._known.clear()
+        else:
+            self._known.pop(name, None)
+
+    def _list_commits(self, name: str) -> list[Commit]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(name)}/*").collect()
         except AnalysisException:
@@ -89,10 +104,13 @@ class TableStore:
         return sorted(out, key=lambda c: (c.committed_at_ns, c.version))
 
     def live_commits(self, name: str) -> list[Commit]:
-        """The latest full write and the appends committed after it."""
+        """The latest full write and the appends committed after it.
+
+        A table that was only ever appended to consists of all its appends.
+        """
         cs = self.commits(name)
-        last_full = max((i for i, c in enumerate(cs) if c.mode == "overwrite"), default=None)
-        return [] if last_full is None else cs[last_full:]
+        last_full = max((i for i, c in enumerate(cs) if c.mode == "overwrite"), default=0)
+        return cs[last_full:]
 
     def has_version(self, name: str, version: str) -> bool:
         return any(c.version == version for c in self.commits(name))
@@ -110,6 +128,7 @@ class TableStore:
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             record_dir
         )
+        self._known[name] = sorted(self.commits(name) + [c], key=lambda x: (x.committed_at_ns, x.version))
         return c
 
     def write_files(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> str:
