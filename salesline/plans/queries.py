@@ -20,6 +20,7 @@ from salesline.schema import FACT_TABLE, STAGING_TABLE, TEXT_COLUMNS
 from salesline.session import scratch_dir
 from salesline.sources import uploads as upload_parsing
 from salesline.sources.tables import TableStore, new_version
+from salesline.streaming import uploads as streaming
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -386,3 +387,55 @@ def full_rebuild_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_fact(store: TableStore) -> DataFrame:
     return store.read(FACT_TABLE)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_glob(path: str) -> str:
+    """A one-name glob for a stored table, so the streaming file source accepts
+    a table kept as a single file as well as a folder of files."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _stream_run(spark: SparkSession, label: str) -> streaming.StreamRun:
+    return streaming.StreamRun(TableStore(spark, scratch_dir(spark, label)))
+
+
+def _stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.read_lines(spark, stream_glob(table_path(data_dir, "csv_upload_lines")))
+
+
+def _stream_table(run: streaming.StreamRun, name: str, empty: DataFrame) -> DataFrame:
+    return run.store.read(name) if run.store.exists(name) else empty.limit(0)
+
+
+def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams every upload line into staging rows; returns the rows loaded."""
+    run = _stream_run(spark, "stream-load")
+    manifest = table(spark, data_dir, "uploads")
+    streaming.run_to_end(streaming.start_load_stream(run, _stream_lines(spark, data_dir), manifest))
+    lines = table(spark, data_dir, "csv_upload_lines")
+    return _stream_table(run, streaming.ROWS_TABLE, upload_parsing.staged_rows(upload_parsing.classify_lines(lines, manifest)))
+
+
+def _clean_stream(spark: SparkSession, data_dir: str, label: str) -> streaming.StreamRun:
+    run = _stream_run(spark, label)
+    manifest = table(spark, data_dir, "uploads")
+    streaming.run_to_end(streaming.start_clean_stream(run, _stream_lines(spark, data_dir), manifest))
+    return run
+
+
+def streaming_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _clean_stream(spark, data_dir, "stream-dedup")
+    return _stream_table(run, streaming.DISTINCT_TABLE, staging(spark, data_dir))
+
+
+def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _clean_stream(spark, data_dir, "stream-rejects")
+    return _stream_table(run, streaming.REJECTS_TABLE, clean.rejects(staging(spark, data_dir)))
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _clean_stream(spark, data_dir, "stream-monthly")
+    return _stream_table(run, streaming.MONTHLY_TABLE, marts.monthly_sales(fact(spark, data_dir)))

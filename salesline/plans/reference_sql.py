@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-SQL_PACKAGES = ("salesline.operators", "salesline.sources", "salesline.plans")
+SQL_PACKAGES = ("salesline.operators", "salesline.sources", "salesline.plans", "salesline.streaming")
 
 # Queries with reference SQL; the other files are shared building blocks.
 QUERIES_WITH_SQL = (
@@ -75,6 +75,10 @@ QUERIES_WITH_SQL = (
     "upload_load_summary",
     "staging_with_uploads",
     "full_rebuild_run",
+    "streaming_upload_ingest",
+    "streaming_exact_dedup",
+    "streaming_reject_quarantine",
+    "streaming_monthly_sales",
 )
 
 _HEADER = re.compile(r"^--\s*(needs|bind):\s*(.*)$")
