@@ -74,7 +74,7 @@ GOOD_REVERSED = ",".join(reversed(
     ["SO-8", "2024-02-01", "", '""', "North", "RJ", "Store", "Toys", "Car", "1", "10.00", "0.10", "1.00",
      "pending", "TRUE", "Seller"]))
 LINES = [
-    (1, 1, 1, "﻿" + HEADER + "\r"),
+    (1, 1, 1, "\ufeff" + HEADER + "\r"),
     (2, 1, 2, GOOD + "\r"),
     (3, 1, 3, 'SO-7,"2024-01-05,CUS-1'),
     (4, 1, 4, "SO-6,2024-01-05"),

@@ -45,7 +45,7 @@ def test_first_failed_rule_order(spark):
         {"payment_status": "refunded", "returned": "sim"},
         {"returned": "sim"},
         {"shipping_cost": "-1.00"},
-        {"region": " "}, {"channel": "\t"}, {"product_name": None},
+        {"region": "\u00a0"}, {"channel": "\t"}, {"product_name": None},
     ])
     got = sorted(r.rejection_reason for r in clean.rejects(clean.dedup_exact(raw)).collect())
     assert got == sorted([
