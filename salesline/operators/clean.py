@@ -205,6 +205,42 @@ def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fact, rej
 
 
+KIND = "kind"
+FACT_KIND, REJECT_KIND = "fact", "reject"
+
+
+def classified_output(classified: DataFrame) -> DataFrame:
+    """One table holding both the fact rows and the rejects of a classification.
+
+    `kind` is `fact` or `reject`. Fact rows carry the nineteen fact columns,
+    rejects the raw text (`raw_<column>`) and the rejection reason; the other
+    side's columns are NULL. Written partitioned by `kind`, one pass over the
+    deduplicated rows yields both tables without keeping anything in memory.
+    """
+    valid = F.col(REJECTION_REASON).isNull()
+    revenue = F.when(valid, row_net_revenue("quantity", "unit_price", "discount_pct"))
+    eligible = (F.col("payment_status") == F.lit("paid")) & (F.col("returned") == F.lit(False))
+    fact_cols = [F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS]
+    fact_cols += [
+        revenue.alias("net_revenue"),
+        F.when(valid, eligible).alias("is_revenue_eligible"),
+        F.when(valid, F.when(eligible, revenue).otherwise(F.lit(0)).cast("decimal(20,2)")).alias(
+            "recognized_net_revenue"
+        ),
+    ]
+    raw_cols = [F.when(~valid, F.col(f"raw_{c}")).alias(f"raw_{c}") for c in STAGING_COLUMNS]
+    kind = F.when(valid, F.lit(FACT_KIND)).otherwise(F.lit(REJECT_KIND)).alias(KIND)
+    return classified.select(kind, *fact_cols, *raw_cols, REJECTION_REASON)
+
+
+def fact_part(output: DataFrame) -> DataFrame:
+    return output.select(*FACT_COLUMNS)
+
+
+def reject_part(output: DataFrame) -> DataFrame:
+    return output.select(*[F.col(f"raw_{c}").alias(c) for c in STAGING_COLUMNS], REJECTION_REASON)
+
+
 def cast_failure_rejects(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose quantity or order date does not parse.
 

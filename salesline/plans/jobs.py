@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesline.operators import checks, clean, marts, profile, reports
-from salesline.schema import FACT_CLUSTER_KEYS, FACT_TABLE, MART_TABLES, STAGING_COLUMNS, STAGING_TABLE
+from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, STAGING_COLUMNS, STAGING_TABLE
 from salesline.sources import uploads as upload_parsing
-from salesline.sources.tables import TableStore
+from salesline.sources.tables import TableStore, columns_tag
 
 FACT_DESCRIPTION = "Clean, typed sales fact: one row per distinct valid staging row"
 REJECTS_TABLE = "rejected_sales_rows"
@@ -64,15 +63,43 @@ def profile_staging(run: Run, raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fact build
 
 
-def _conservation_gate(fact: DataFrame, rejected: DataFrame, raw_distinct: DataFrame) -> None:
-    """Without fixed expectations: every distinct raw row is either fact or reject."""
-    fact_rows = fact.count()
-    rej_rows = rejected.count()
-    distinct_rows = raw_distinct.count()
-    if fact_rows + rej_rows != distinct_rows:
-        raise checks.MetricGateError(
-            f"fact gate failed; clean_rows {fact_rows} + rejected {rej_rows} != distinct raw rows {distinct_rows}"
-        )
+def _gate_metrics(spark: SparkSession, path: str, schema) -> dict:
+    """Fact and reject counts and fact quality counts, read from the written files."""
+    written = spark.read.schema(schema).parquet(path)
+    c = F.col
+    row = written.agg(
+        F.count_if(c(clean.KIND) == clean.FACT_KIND).alias("clean_rows"),
+        F.count_if(c(clean.KIND) == clean.REJECT_KIND).alias("rejected_rows"),
+        F.count_if((c(clean.KIND) == clean.FACT_KIND) & c("is_revenue_eligible")).alias("revenue_eligible_rows"),
+        F.count_distinct(F.when(c(clean.KIND) == clean.FACT_KIND, F.date_format("order_date", "yyyy-MM"))).alias(
+            "total_months"
+        ),
+        F.count_if(
+            (c(clean.KIND) == clean.FACT_KIND)
+            & (c("order_id").isNull() | c("order_date").isNull() | c("net_revenue").isNull())
+        ).alias("required_nulls"),
+    ).first()
+    return row.asDict()
+
+
+def _enforce(metrics: dict, expected: checks.FactExpectations | None) -> None:
+    """Raise `MetricGateError` unless the written fact meets the expectations.
+
+    Without expectations the gate still refuses a fact with NULL required
+    values, which no valid build produces.
+    """
+    failed = []
+    if metrics["required_nulls"]:
+        failed.append(f"required_nulls: expected 0, got {metrics['required_nulls']}")
+    if expected is not None:
+        wanted = {
+            "clean_rows": expected.clean_rows,
+            "revenue_eligible_rows": expected.eligible_rows,
+            "total_months": expected.months,
+        }
+        failed += [f"{k}: expected {v}, got {metrics[k]}" for k, v in wanted.items() if metrics[k] != v]
+    if failed:
+        raise checks.MetricGateError("fact gate failed; " + "; ".join(failed))
 
 
 def build_clean_fact(
@@ -80,26 +107,46 @@ def build_clean_fact(
 ) -> DataFrame:
     """Clean the staging table into the fact, gate it, then publish it.
 
-    Deduplication and classification run once and are kept (memory, spilling
-    to disk) while the gate, the fact and the reject quarantine are derived
-    from them. The previous fact stays current unless the gate passes.
+    One pass deduplicates and classifies the rows and writes fact rows and
+    rejects side by side, partitioned by kind and range-clustered on the fact
+    keys. The gate reads its metrics from those files; only when it passes are
+    the two partitions committed as the fact and the reject quarantine, so a
+    failed gate leaves the previous fact current.
     """
     if run.done(FACT_TABLE):
         return run.store.read(FACT_TABLE)
-    distinct_raw = clean.dedup_exact(raw)
-    classified = clean.classify(distinct_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact, rejected = clean.split_classified(classified)
-        if expected is not None:
-            checks.enforce_fact_metrics(checks.fact_metrics(fact, expected), expected)
+    spark = run.store.spark
+    output = clean.classified_output(clean.classify(clean.dedup_exact(raw)))
+    path = run.store.write_files(
+        "classified_sales_rows", output, cluster_by=FACT_CLUSTER_KEYS, partition_by=(clean.KIND,)
+    )
+    metrics = _gate_metrics(spark, path, output.schema)
+    _enforce(metrics, expected)
+    parts = {}
+    for kind, count, shape in (
+        (clean.FACT_KIND, metrics["clean_rows"], clean.fact_part),
+        (clean.REJECT_KIND, metrics["rejected_rows"], clean.reject_part),
+    ):
+        if count:
+            parts[kind] = f"{path}/{clean.KIND}={kind}"
         else:
-            _conservation_gate(fact, rejected, classified)
-        run.write(REJECTS_TABLE, rejected)
-        return run.write(
-            FACT_TABLE, fact, description=FACT_DESCRIPTION, cluster_by=FACT_CLUSTER_KEYS
-        )
-    finally:
-        classified.unpersist()
+            parts[kind] = run.store.write_files(kind, shape(output.limit(0)))
+    reject_columns = [(f"raw_{c}", c) for c in STAGING_COLUMNS] + [(clean.REJECTION_REASON,) * 2]
+    run.store.commit(
+        REJECTS_TABLE,
+        parts[clean.REJECT_KIND],
+        version=run.version(REJECTS_TABLE),
+        tags=[columns_tag(reject_columns if metrics["rejected_rows"] else None)],
+    )
+    run.store.commit(
+        FACT_TABLE,
+        parts[clean.FACT_KIND],
+        version=run.version(FACT_TABLE),
+        description=FACT_DESCRIPTION,
+        cluster_by=FACT_CLUSTER_KEYS,
+        tags=[columns_tag([(c, c) for c in FACT_COLUMNS])],
+    )
+    return run.store.read(FACT_TABLE)
 
 
 def reject_quarantine(run: Run, raw: DataFrame) -> DataFrame:
@@ -211,25 +258,31 @@ def loaded_upload_ids(store: TableStore) -> DataFrame | None:
 
 def _finish_loads(store: TableStore) -> None:
     """Attach the log and quarantine of every committed staging append to their tables."""
+    exposed = {
+        UPLOAD_LOG_TABLE: None,
+        UPLOAD_QUARANTINE_TABLE: [(c, c) for c in upload_parsing.MALFORMED_COLUMNS],
+    }
     for c in _staging_appends(store):
-        for table in (UPLOAD_LOG_TABLE, UPLOAD_QUARANTINE_TABLE):
+        for table, cols in exposed.items():
             path = _tag(c, table)
             if path:
-                store.commit(table, path, mode="append", version=c.version)
+                store.commit(table, path, mode="append", version=c.version, tags=[columns_tag(cols)])
 
 
 def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Parse the uploads not yet loaded and append their rows to staging.
 
-    Rows, quarantined lines and the per-upload load log are written first to
-    folders nothing reads yet. One commit of the staging append, carrying the
-    paths of its log and quarantine, then makes the uploads loaded at once:
-    a stop before it leaves them unloaded, to be parsed again in full; a stop
-    after it is completed on restart. No upload is skipped or loaded twice.
-    Lines of uploads missing from the manifest are quarantined on the first
-    load. Returns the rows (with `upload_id`, `line_number`) loaded by this run.
+    One pass over the lines writes loaded rows and quarantined lines side by
+    side, partitioned by status; the per-upload load log is counted from
+    those files. One commit of the staging append, carrying the paths of its
+    log and quarantine, then makes the uploads loaded at once: a stop before
+    it leaves them unloaded, to be parsed again in full; a stop after it is
+    completed on restart. No upload is skipped or loaded twice. Lines of
+    uploads missing from the manifest are quarantined on the first load.
+    Returns the rows (with `upload_id`, `line_number`) loaded by this run.
     """
     store = run.store
+    spark = store.spark
     version = run.version("staging_append")
     if not store.has_version(STAGING_TABLE, version):
         done = loaded_upload_ids(store)
@@ -238,28 +291,34 @@ def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataF
         if done is None:
             orphans = lines.join(manifest.select("upload_id"), "upload_id", "left_anti")
             lines_todo = lines_todo.unionByName(orphans)
-        classified = upload_parsing.classify_lines(lines_todo, manifest).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            rows_path = store.write_files("upload_rows", upload_parsing.staged_rows(classified))
-            quarantine_path = store.write_files(
-                UPLOAD_QUARANTINE_TABLE, upload_parsing.malformed_lines(classified)
-            )
-            log = upload_parsing.load_summary(classified, todo).withColumn("run_id", F.lit(run.run_id))
-            log_path = store.write_files(UPLOAD_LOG_TABLE, log)
-        finally:
-            classified.unpersist()
+        output = upload_parsing.line_output(upload_parsing.classify_lines(lines_todo, manifest))
+        path = store.write_files("upload_lines_parsed", output, partition_by=("status",))
+        written = spark.read.schema(output.schema).parquet(path)
+        log = upload_parsing.load_summary(written, todo).withColumn("run_id", F.lit(run.run_id))
+        log_path = store.write_files(UPLOAD_LOG_TABLE, log)
+        present = {r.status for r in written.select("status").distinct().collect()}
+
+        def part(status: str, cols) -> str:
+            if status in present:
+                return f"{path}/status={status}"
+            return store.write_files(status, output.select(*cols).limit(0))
+
+        rows_path = part(upload_parsing.LOADED, upload_parsing.LOADED_COLUMNS)
+        quarantine_path = part(upload_parsing.MALFORMED, upload_parsing.MALFORMED_COLUMNS)
         store.commit(
             STAGING_TABLE,
             rows_path,
             mode="append",
             version=version,
-            tags=[f"{UPLOAD_LOG_TABLE}={log_path}", f"{UPLOAD_QUARANTINE_TABLE}={quarantine_path}"],
+            tags=[
+                columns_tag([(c, c) for c in upload_parsing.LOADED_COLUMNS]),
+                f"{UPLOAD_LOG_TABLE}={log_path}",
+                f"{UPLOAD_QUARANTINE_TABLE}={quarantine_path}",
+            ],
         )
     _finish_loads(store)
     commit = next(c for c in store.commits(STAGING_TABLE) if c.version == version)
-    return store.spark.read.parquet(commit.path)
+    return spark.read.parquet(commit.path).select(*upload_parsing.LOADED_COLUMNS)
 
 
 def staging_table(store: TableStore) -> DataFrame:

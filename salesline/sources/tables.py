@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -49,6 +50,18 @@ class Commit:
     tags: tuple[str, ...]
 
 
+def columns_tag(pairs) -> str:
+    """Commit tag exposing `source:name` columns of the committed files; None exposes all."""
+    return "columns=" + ("" if not pairs else ",".join(f"{a}:{b}" for a, b in pairs))
+
+
+def _exposed(commit: "Commit"):
+    for t in commit.tags:
+        if t.startswith("columns=") and t != "columns=":
+            return [tuple(p.split(":", 1)) for p in t[len("columns="):].split(",")]
+    return None
+
+
 def new_version() -> str:
     """A version id that sorts by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -131,7 +144,9 @@ class TableStore:
         self._known[name] = sorted(self.commits(name) + [c], key=lambda x: (x.committed_at_ns, x.version))
         return c
 
-    def write_files(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> str:
+    def write_files(
+        self, name: str, df: DataFrame, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> str:
         """Write `df` to a fresh, not yet visible data folder of the table; return its path.
 
         With `cluster_by`, rows are range-partitioned and sorted on those keys
@@ -141,9 +156,12 @@ class TableStore:
         path = f"{self.root}/{name}/data/{new_version()}"
         out = df
         if cluster_by:
-            spread = [*cluster_by, *(["order_id"] if "order_id" in df.columns else [])]
-            out = df.repartitionByRange(*spread).sortWithinPartitions(*cluster_by)
-        out.write.mode("errorifexists").parquet(path)
+            spread = [*partition_by, *cluster_by, *(["order_id"] if "order_id" in df.columns else [])]
+            out = df.repartitionByRange(*spread).sortWithinPartitions(*partition_by, *cluster_by)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def commit(
@@ -198,8 +216,9 @@ class TableStore:
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The table as of its latest full version plus later appends.
 
-        Each part is read with its own schema; `columns` selects the same
-        columns from every part before they are unioned.
+        Each part is read with its own schema, narrowed to the columns its
+        commit exposes; `columns` selects the same columns from every part
+        before they are unioned.
         """
         live = self.live_commits(name)
         if not live:
@@ -207,6 +226,9 @@ class TableStore:
         parts = []
         for c in live:
             df = self.spark.read.format(c.format).load(c.path)
+            exposed = _exposed(c)
+            if exposed:
+                df = df.select(*[F.col(a).alias(b) for a, b in exposed])
             parts.append(df.select(*columns) if columns else df)
         out = parts[0]
         for p in parts[1:]:
