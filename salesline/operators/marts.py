@@ -130,3 +130,26 @@ MART_BUILDERS = {
     "agg_region_channel_sales": region_channel_sales,
     "agg_category_returns": category_returns,
 }
+
+
+def customer_concentration(fact: DataFrame) -> DataFrame:
+    """Net revenue, distinct orders and revenue share per customer, largest first.
+
+    Rows without a customer id form one group. The share divides by the
+    total of the per-customer sums (equal to the fact total), a one-row
+    aggregate joined to every customer row, so the fact is read once.
+    """
+    per_order = _per_order(fact, ["customer_id"], net=F.sum("net_revenue"))
+    per_customer = per_order.groupBy("customer_id").agg(
+        revenue_total("net").alias("net_revenue"), F.count("*").alias("order_count")
+    )
+    total = per_customer.agg(revenue_total("net_revenue").alias("_total"))
+    share = F.when(
+        F.col("_total") != 0,
+        F.round(F.lit(100.0) * (F.col("net_revenue").cast("double") / F.col("_total").cast("double")), 4),
+    )
+    return (
+        per_customer.crossJoin(total)
+        .select("customer_id", "net_revenue", "order_count", share.alias("revenue_share_pct"))
+        .orderBy(F.desc("net_revenue"), F.asc_nulls_first("customer_id"))
+    )

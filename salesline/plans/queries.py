@@ -16,7 +16,7 @@ from salesline.functions import parsing
 from salesline.functions.text import clean_lower, clean_text, clean_upper
 from salesline.operators import approx, checks, clean, marts, profile, reports
 from salesline.plans import jobs
-from salesline.schema import FACT_TABLE, STAGING_TABLE, TEXT_COLUMNS
+from salesline.schema import STAGING_TABLE, TEXT_COLUMNS
 from salesline.session import scratch_dir
 from salesline.sources import uploads as upload_parsing
 from salesline.sources.tables import TableStore, new_version
@@ -385,10 +385,6 @@ def full_rebuild_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_rebuild(run, table_path(data_dir, STAGING_TABLE), lines, manifest)
 
 
-def published_fact(store: TableStore) -> DataFrame:
-    return store.read(FACT_TABLE)
-
-
 # ------------------------------------------------------------------ streaming
 
 
@@ -439,3 +435,8 @@ def streaming_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _clean_stream(spark, data_dir, "stream-monthly")
     return _stream_table(run, streaming.MONTHLY_TABLE, marts.monthly_sales(fact(spark, data_dir)))
+
+
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of every customer, to size the largest accounts against the rest."""
+    return marts.customer_concentration(fact(spark, data_dir))

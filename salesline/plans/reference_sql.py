@@ -79,6 +79,7 @@ QUERIES_WITH_SQL = (
     "streaming_exact_dedup",
     "streaming_reject_quarantine",
     "streaming_monthly_sales",
+    "customer_concentration",
 )
 
 _HEADER = re.compile(r"^--\s*(needs|bind):\s*(.*)$")
