@@ -38,10 +38,18 @@ def dedup_exact(raw: DataFrame) -> DataFrame:
 
     A hash aggregate on the whole row: partial deduplication runs before the
     shuffle, so a row repeated millions of times costs one row per map task.
+    The duplicate profile counts the same aggregate, so a query that needs
+    both (the volume funnel, the scorecard) shuffles the raw table once and
+    Spark reuses the exchange.
     """
     return staging_only(raw).distinct()
 
 
+def row_copies(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row with its number of occurrences as `copies`."""
+    return staging_only(raw).groupBy(*STAGING_COLUMNS).agg(F.count("*").alias("copies"))
+
+
 def normalize_text(df: DataFrame, cols: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Trim the given columns and turn empty results into NULL, keeping case."""
     return df.withColumns({c: clean_text(c) for c in cols})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesline.functions import parsing
+from salesline.operators import clean
 from salesline.functions.text import is_blank
 from salesline.schema import STAGING_COLUMNS
 
@@ -25,6 +26,8 @@ def row_count(raw: DataFrame) -> DataFrame:
 
 def row_copies(raw: DataFrame, cols: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """Each distinct raw row with its number of occurrences as `copies`."""
+    if tuple(cols) == STAGING_COLUMNS:
+        return clean.row_copies(raw)
     return raw.groupBy(*cols).agg(F.count("*").alias("copies"))
 
 
@@ -32,12 +35,14 @@ def duplicate_profile(raw: DataFrame, cols: Sequence[str] = STAGING_COLUMNS) ->
     """`raw_rows, unique_raw_rows, exact_duplicate_rows` (surplus copies).
 
     Grouping on the whole row keeps NULL equal to NULL; a multi-column
-    distinct count would skip rows holding any NULL.
+    distinct count would skip rows holding any NULL. The row count reads no
+    column data, and the distinct rows are the cleaning's own deduplication,
+    so a query that also builds the fact shuffles the raw table once.
     """
-    return row_copies(raw, cols).agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.count("*").alias("unique_raw_rows"),
-    ).select(
+    total = raw.agg(F.count("*").alias("raw_rows"))
+    distinct = clean.dedup_exact(raw) if tuple(cols) == STAGING_COLUMNS else raw.select(*cols).distinct()
+    unique = distinct.agg(F.count("*").alias("unique_raw_rows"))
+    return total.crossJoin(unique).select(
         "raw_rows",
         "unique_raw_rows",
         (F.col("raw_rows") - F.col("unique_raw_rows")).alias("exact_duplicate_rows"),
@@ -139,15 +144,26 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 def profile_summary(raw: DataFrame) -> DataFrame:
     """One row: duplicate profile and the row counts of the three format probes.
 
-    The probes are counted in the same scan as a global aggregate.
+    The probes are evaluated once per distinct row and weighted by its number
+    of copies, on top of the duplicate profile's aggregate: one scan, one
+    shuffle, and copies still count each time.
     """
-    probes = raw.agg(
-        F.count_if(parsing.parse_integer("quantity").isNull()).alias("uncastable_quantity_rows"),
-        F.count_if(F.coalesce(parsing.has_nonstandard_money_chars("unit_price"), F.lit(False))).alias(
-            "nonstandard_price_rows"
-        ),
-        F.count_if(F.coalesce(F.col("discount_pct").contains("%"), F.lit(False))).alias(
-            "percent_discount_rows"
-        ),
+    copies = row_copies(raw)
+
+    def weighted(probe):
+        return F.coalesce(F.sum(F.when(probe, F.col("copies"))), F.lit(0)).cast("bigint")
+
+    return copies.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.count("*").alias("unique_raw_rows"),
+        weighted(parsing.parse_integer("quantity").isNull()).alias("uncastable_quantity_rows"),
+        weighted(parsing.has_nonstandard_money_chars("unit_price")).alias("nonstandard_price_rows"),
+        weighted(F.col("discount_pct").contains("%")).alias("percent_discount_rows"),
+    ).select(
+        "raw_rows",
+        "unique_raw_rows",
+        (F.col("raw_rows") - F.col("unique_raw_rows")).alias("exact_duplicate_rows"),
+        "uncastable_quantity_rows",
+        "nonstandard_price_rows",
+        "percent_discount_rows",
     )
-    return duplicate_profile(raw).crossJoin(probes)
