@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesline.functions import parsing
+from salesline.functions.barrier import project_once
 from salesline.functions.decimals import row_net_revenue
 from salesline.functions.text import clean_lower, clean_text, clean_upper, trim_ws
 from salesline.schema import (
@@ -83,19 +84,6 @@ def parsed_from_trimmed(decimal_comma_percent: bool = False) -> dict[str, Column
     return {n: exprs[n] for n in PARSED_COLUMNS}
 
 
-def project_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Project `exprs` so that later expressions and filters stay above this point.
-
-    Catalyst would otherwise substitute the parse expressions into a later
-    filter and push it below the deduplication, parsing every column twice
-    and doing the first pass before the shuffle, where the scan may have few
-    tasks; it would also inline a trimmed value into each of its uses.
-    Inlining a one-element array of structs is a generator, which predicates
-    and projections are not pushed through, so the expressions run once.
-    """
-    return df.select(F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
-
-
 def parse_staging(raw: DataFrame, decimal_comma_percent: bool = False, keep_raw: bool = False) -> DataFrame:
     """The sixteen columns parsed to their fact types, one row per input row.
 

@@ -35,16 +35,26 @@ def build_session(master: str = "local[*]", app_name: str = "salesline", **conf:
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _master(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.master
+    except Exception:
+        return spark.conf.get("spark.master", "") or ""
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and published tables."""
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or _context_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
+    if not _master(spark).startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from salesline.functions.barrier import project_once
 from salesline.operators import clean, marts
 from salesline.schema import STAGING_COLUMNS
 from salesline.sources import uploads as upload_parsing
@@ -93,13 +94,20 @@ def classified_stream(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         "line_id", "upload_id", "line_number", "line", F.lit(None).cast("string").alias("header_line"),
         "in_manifest",
     )
+    # Header names and their check, computed once per line from the header
+    # line the state attached.
     known = tagged.where(F.col("in_manifest").isNotNull()).select(
         "line_id", "upload_id", "line_number", "line"
     )
     with_header = known.groupBy("upload_id").applyInPandasWithState(
         _with_header, _WITH_HEADER_SCHEMA, _HEADER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     ).withColumn("in_manifest", F.lit(True))
-    return upload_parsing.classify_attached(orphans.unionByName(with_header))
+    both = orphans.unionByName(with_header)
+    keep = ["line_id", "upload_id", "line_number", "line", "in_manifest"]
+    attached = project_once(
+        both, {**{c: F.col(c) for c in keep}, **upload_parsing.header_columns(F.col("header_line"))}
+    )
+    return upload_parsing.classify_attached(attached)
 
 
 @dataclass
