@@ -84,16 +84,20 @@ def parsed_from_trimmed(decimal_comma_percent: bool = False) -> dict[str, Column
     return {n: exprs[n] for n in PARSED_COLUMNS}
 
 
-def parse_staging(raw: DataFrame, decimal_comma_percent: bool = False, keep_raw: bool = False) -> DataFrame:
+def parse_staging(
+    raw: DataFrame, decimal_comma_percent: bool = False, keep_raw: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """The sixteen columns parsed to their fact types, one row per input row.
 
     Each column is trimmed once, then parsed once. With `keep_raw`, the raw
-    text is kept as `raw_<column>` next to the parsed columns.
+    text is kept as `raw_<column>` next to the parsed columns; `carry` names
+    other input columns passed through unchanged.
     """
     raw_cols = {f"raw_{n}": F.col(n) for n in STAGING_COLUMNS} if keep_raw else {}
-    trimmed = project_once(raw, {**raw_cols, **{n: trim_ws(n) for n in STAGING_COLUMNS}})
+    passed = {**{n: F.col(n) for n in carry}, **raw_cols}
+    trimmed = project_once(raw, {**passed, **{n: trim_ws(n) for n in STAGING_COLUMNS}})
     parsed = parsed_from_trimmed(decimal_comma_percent)
-    return project_once(trimmed, {**{n: F.col(n) for n in raw_cols}, **parsed})
+    return project_once(trimmed, {**{n: F.col(n) for n in passed}, **parsed})
 
 
 def validity_rules() -> list[tuple[str, Column]]:

@@ -440,3 +440,9 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue share of every customer, to size the largest accounts against the rest."""
     return marts.customer_concentration(fact(spark, data_dir))
+
+
+def upload_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which upload source brings malformed lines and rows that fail cleaning, per month."""
+    lines, manifest = _upload_inputs(spark, data_dir)
+    return upload_parsing.quality_by_source(lines, manifest)

@@ -177,3 +177,14 @@ def test_full_rebuild_restarts_after_stop(spark, monkeypatch, sf0001):
     raw_rows_n = spark.read.parquet(staging).count()
     loaded = restarted.read(jobs.UPLOAD_LOG_TABLE).agg(F.sum("loaded_rows")).first()[0]
     assert jobs.staging_table(restarted).count() == raw_rows_n + loaded
+
+
+def test_upload_quality_by_source(spark):
+    lines, manifest = upload_inputs(spark)
+    rows = uploads.quality_by_source(lines, manifest).collect()
+    # Both made-up uploads are manual and arrived in January 2024: five data
+    # lines, two malformed, three loaded, of which the comma-only line fails
+    # cleaning.
+    assert [tuple(r) for r in rows] == [
+        ("manual", dt.date(2024, 1, 1), 2, 5, 2, 3, 1, 40.0, 33.33)
+    ]
