@@ -158,10 +158,14 @@ def reject_quarantine(run: Run, raw: DataFrame) -> DataFrame:
 
 
 def refresh_aggregate_marts(run: Run, fact: DataFrame) -> DataFrame:
-    """Rebuild the five marts from one fact snapshot; report rows written."""
+    """Rebuild the five marts from one fact snapshot; report rows written.
+
+    Adaptive execution sizes each mart's final aggregation and output files;
+    a mart is never squeezed into one task.
+    """
     counts = []
     for name, builder in marts.MART_BUILDERS.items():
-        written = run.write(name, builder(fact).coalesce(1))
+        written = run.write(name, builder(fact))
         counts.append((name, written.count()))
     return run.store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 

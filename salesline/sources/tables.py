@@ -50,6 +50,11 @@ class Commit:
     tags: tuple[str, ...]
 
 
+# Every written part is a folder `data/part_version=<id>`, so parts of one
+# table read together form one partitioned layout under `data/`.
+PART_COLUMN = "part_version"
+
+
 def columns_tag(pairs) -> str:
     """Commit tag exposing `source:name` columns of the committed files; None exposes all."""
     return "columns=" + ("" if not pairs else ",".join(f"{a}:{b}" for a, b in pairs))
@@ -153,7 +158,7 @@ class TableStore:
         plus `order_id` when present, so readers filtering on the keys skip
         whole files and a hot key combination still spreads over several files.
         """
-        path = f"{self.root}/{name}/data/{new_version()}"
+        path = f"{self.root}/{name}/data/{PART_COLUMN}={new_version()}"
         out = df
         if cluster_by:
             spread = [*partition_by, *cluster_by, *(["order_id"] if "order_id" in df.columns else [])]
@@ -223,10 +228,25 @@ class TableStore:
         live = self.live_commits(name)
         if not live:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        parts = []
+        # Consecutive parts in the same folder with the same format and exposed
+        # columns are read in one load, that folder as the base path of
+        # partition discovery, so a table of many appends is not a union of
+        # many scans.
+        groups: list[tuple[tuple, list[str]]] = []
         for c in live:
-            df = self.spark.read.format(c.format).load(c.path)
-            exposed = _exposed(c)
+            key = (c.format, tuple(_exposed(c) or ()), c.path.rstrip("/").rsplit("/", 1)[0])
+            if groups and groups[-1][0] == key:
+                groups[-1][1].append(c.path)
+            else:
+                groups.append((key, [c.path]))
+        parts = []
+        for (fmt, exposed, parent), paths in groups:
+            reader = self.spark.read.format(fmt)
+            if len(paths) > 1:
+                reader = reader.option("basePath", parent)
+            df = reader.load(paths)
+            if PART_COLUMN in df.columns:
+                df = df.drop(PART_COLUMN)
             if exposed:
                 df = df.select(*[F.col(a).alias(b) for a, b in exposed])
             parts.append(df.select(*columns) if columns else df)

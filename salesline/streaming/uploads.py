@@ -146,12 +146,12 @@ def start_load_stream(run: StreamRun, lines: DataFrame, manifest: DataFrame, ava
 
 def _refresh_months(run: StreamRun, batch_fact: DataFrame, version: str) -> None:
     """Recompute the monthly mart rows of the months in `batch_fact`, keep the others."""
-    month = F.trunc("order_date", "month")
-    touched = [r[0] for r in batch_fact.select(month).distinct().collect()]
+    touched = [r[0] for r in batch_fact.select("order_month").distinct().collect()]
     if not touched:
         return
-    fact = run.store.read(FACT_TABLE)
-    fresh = marts.monthly_sales(fact.where(month.isin(touched)))
+    # The streaming fact is partitioned by order month: only touched months are read.
+    fact = run.store.read(FACT_TABLE).where(F.col("order_month").isin(touched))
+    fresh = marts.monthly_sales(fact.drop("order_month"))
     if run.store.exists(MONTHLY_TABLE):
         kept = run.store.read(MONTHLY_TABLE).where(~F.col("order_month").isin(touched))
         fresh = kept.unionByName(fresh)
@@ -179,11 +179,14 @@ def start_clean_stream(run: StreamRun, lines: DataFrame, manifest: DataFrame, av
             classified = clean.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
             fact, rejected = clean.split_classified(classified)
             run.store.write(REJECTS_TABLE, rejected, mode="append", version=version)
-            run.store.write(FACT_TABLE, fact, mode="append", version=version)
+            by_month = fact.withColumn("order_month", F.trunc("order_date", "month"))
+            if not run.store.has_version(FACT_TABLE, version):
+                path = run.store.write_files(FACT_TABLE, by_month, partition_by=("order_month",))
+                run.store.commit(FACT_TABLE, path, mode="append", version=version)
             classified.unpersist()
-            _refresh_months(run, run.store.spark.read.parquet(
-                next(c.path for c in run.store.commits(FACT_TABLE) if c.version == version)
-            ), version)
+            committed = next(c.path for c in run.store.commits(FACT_TABLE) if c.version == version)
+            written = run.store.spark.read.schema(by_month.schema).parquet(committed)
+            _refresh_months(run, written, version)
         finally:
             batch.unpersist()
 
