@@ -82,44 +82,46 @@ class TableStore:
         # and then kept current with this store's own commits; one store
         # instance is the single writer of its tables during a run.
         self._known: dict[str, list[Commit]] = {}
+        self._listed = False
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
     def commits(self, name: str) -> list[Commit]:
-        """All commit records of a table, oldest first (one small JSON file each)."""
+        """All commit records of a table, oldest first (one small JSON file each).
+
+        The first call lists the commit records of every table under the root
+        in one read; later calls use that listing and this store's commits.
+        """
+        if not self._listed:
+            self._list_all()
         if name not in self._known:
-            self._known[name] = self._list_commits(name)
+            self._known[name] = []
         return list(self._known[name])
 
-    def refresh(self, name: str | None = None) -> None:
-        """Forget listed commits, so the next access lists the folder again."""
-        if name is None:
-            self._known.clear()
-        else:
-            self._known.pop(name, None)
-
-    def _list_commits(self, name: str) -> list[Commit]:
+    def _list_all(self) -> None:
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(name)}/*").collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/*/_commits/*").collect()
         except AnalysisException:
-            return []
-        out = [
-            Commit(
-                r.table,
-                r.version,
-                r.mode,
-                r.path,
-                r.format,
-                r.committed_at_ns,
-                r.description,
-                tuple(r.cluster_by or ()),
-                tuple(r.tags or ()),
+            rows = []
+        found: dict[str, list[Commit]] = {}
+        for r in rows:
+            if r.version is None or r.table is None:
+                continue
+            found.setdefault(r.table, []).append(
+                Commit(r.table, r.version, r.mode, r.path, r.format, r.committed_at_ns,
+                       r.description, tuple(r.cluster_by or ()), tuple(r.tags or ()))
             )
-            for r in rows
-            if r.version is not None
-        ]
-        return sorted(out, key=lambda c: (c.committed_at_ns, c.version))
+        for name, cs in found.items():
+            mine = self._known.get(name, [])
+            merged = {(c.version, c.path): c for c in [*cs, *mine]}
+            self._known[name] = sorted(merged.values(), key=lambda c: (c.committed_at_ns, c.version))
+        self._listed = True
+
+    def refresh(self) -> None:
+        """Forget listed commits, so the next access lists the store again."""
+        self._known.clear()
+        self._listed = False
 
     def live_commits(self, name: str) -> list[Commit]:
         """The latest full write and the appends committed after it.
