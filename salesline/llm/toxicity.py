@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from salesline.llm.tables import training_sample
 
 # Documents used for training at most, and hostile terms learned from them at most.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 LEARNED_TERMS = 4_000
 THRESHOLD = 0.3
 
@@ -86,38 +86,33 @@ def compose() -> dict[tuple[tuple[int, int, int], str], tuple[tuple[int, int, in
 GRAMMAR = compose()
 
 
-def stems(word: str) -> tuple[str, ...]:
-    """A word and the stems under which its inflections are learned."""
-    return (word, *(f"{word[:n]}*" for n in (6, 4) if len(word) > n))
+def terms_of(word: str) -> tuple[str, str, str]:
+    """The terms under which a word can be known: itself, marked by a space, and two stems for its inflections."""
+    return word + " ", word[:6], word[:4]
 
 
 @dataclass
 class ToxicityModel:
+    """Symbol and weight of each known term, and the weight of each context."""
+
     lexicon: dict[str, tuple[str, float]] = field(
-        default_factory=lambda: {w: (symbol, 1.0) for symbol, words in SEEDS.items() for w in words.split()}
+        default_factory=lambda: {w + " ": (symbol, 1.0) for symbol, words in SEEDS.items() for w in words.split()}
     )
     weights: np.ndarray = field(default_factory=lambda: PRIOR.copy())
 
-    def _entry(self, word: str) -> tuple[str, float] | None:
-        return next((e for s in stems(word) if (e := self.lexicon.get(s))), None)
-
     def features(self, texts: Iterator[str | None]) -> np.ndarray:
         """Per text: 1, and for each context the logarithm of one plus the weights matched in it."""
-        known: dict[str, tuple[str, float] | None] = {".": (END, 0), "!": (END, 0), "?": (END, 0), ";": (END, 0), ":": (END, 0), "\n": (END, 0)}
+        hostile = {term for term, (symbol, _) in self.lexicon.items() if symbol in (INSULT, THREAT)}
         out = []
         for text in texts:
-            if len(known) > 500_000:
-                known = {w: e for w, e in known.items() if e}
             tokens = _TOKEN.findall((text or "").lower())
-            for word in set(tokens):
-                if word not in known:
-                    known[word] = self._entry(word)
-            entries = [known[t] for t in tokens]
             found = [0.0] * len(CONTEXTS)
-            if any(e and e[0] in (INSULT, THREAT) for e in set(entries)):
+            # Most documents have no hostile word and need no grammar.
+            if any(w + " " in hostile or w[:6] in hostile or w[:4] in hostile for w in set(tokens)):
                 state = (0, 0, 0)
-                for entry in entries:
-                    symbol, weight = entry or (WORD, 0)
+                for token in tokens:
+                    entry = next((self.lexicon[t] for t in terms_of(token) if t in self.lexicon), None)
+                    symbol, weight = entry or (WORD if token.isalpha() else END, 0.0)
                     state, context = GRAMMAR[state, symbol]
                     if context is not None:
                         found[context] += weight
@@ -138,26 +133,24 @@ class ToxicityModel:
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents hold each term, added up by batch.
+    """How many toxic and clean documents hold each term.
 
-    A term counts once for each pair of neighbouring words, so that copies of
-    one document do not make all of its words look typical.
+    A word counts once for each pair of neighbouring words, so that copies and
+    shared passages do not make all of their words look typical.
     """
+    counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+    seen: set[int] = set()
     for batch in batches:
-        counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        seen = set()
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            words = [t for t in _TOKEN.findall((text.as_py() or "").lower()) if t.isalpha()]
-            found = set()
-            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                if len(word) > 2 and (place := hash((before, word, after))) not in seen:
-                    seen.add(place)
-                    found.update(stems(word))
-            counts[label].update(found)
-        terms = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_pydict(
-            {"term": pa.array(terms, pa.string()), "toxic": pa.array([counts[1][t] for t in terms], pa.int64()), "clean": pa.array([counts[0][t] for t in terms], pa.int64())}
-        )
+            words = [t for t in _TOKEN.findall((text.as_py() or "").lower()) if len(t) > 2]
+            places = {hash(place): place[1] for place in zip(["", *words], words, [*words[1:], ""])}
+            new = places.keys() - seen
+            counts[label].update({t for w in {places[p] for p in new} for t in terms_of(w)})
+            seen |= new
+    terms = list(counts[0].keys() | counts[1].keys())
+    yield pa.RecordBatch.from_pydict(
+        {"term": pa.array(terms, pa.string()), "toxic": pa.array([counts[1][t] for t in terms], pa.int64()), "clean": pa.array([counts[0][t] for t in terms], pa.int64())}
+    )
 
 
 def _fit(x: np.ndarray, y: np.ndarray, strength: float = 1.0) -> np.ndarray:
@@ -182,10 +175,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     and the prior weights stand.
     """
     sample = training_sample(labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("label")), rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label").repartition(8)
-    counts = texts.mapInArrow(_terms, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
+    # The sample is bounded, and one task sees all of its copies.
     hostile = (
-        counts.where((F.col("toxic") >= 3) & (F.col("toxic") >= 20 * F.col("clean")))
+        texts.repartition(1)
+        .mapInArrow(_terms, "term string, toxic long, clean long")
+        .where((F.col("toxic") >= 3) & (F.col("toxic") >= 20 * F.col("clean")))
         .orderBy(F.desc("toxic"), "term")
         .limit(LEARNED_TERMS)
         .collect()
