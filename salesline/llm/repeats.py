@@ -6,9 +6,10 @@ equal sequences get equal names in every document without any dictionary.
 Which symbols are joined depends only on the symbols around them, so a
 repeated sequence has the same symbols inside wherever it stands. Each window
 of words is represented by the highest such symbol that its own words
-determine. Spark compares these few symbols first; only windows whose symbol
-occurs in several documents are then compared word for word, by a 128-bit
-digest.
+determine, and neighbouring windows mostly share it, so a document becomes a
+short list of runs. Spark compares these runs first. A run whose symbol always
+has the same words around it is repeated as a whole or not at all; only where
+surroundings differ, at the ends of repeats, are single windows compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesline.llm.tables import saved
@@ -113,119 +115,146 @@ def window_symbols(words: np.ndarray, window: int = WINDOW_WORDS, rounds: int =
     return found
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
-    for batch in batches:
-        for i, text in enumerate(batch["text"]):
-            yield batch, i, (text.as_py() or "").encode().split()
+def _packed(text: Column) -> Column:
+    """Texts compressed one by one, which makes their two shuffles a good third smaller."""
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress((t.as_py() or "").encode()) for t in texts], pa.binary())
+
+    return packed(text)
+
+
+def _unpacked_words(texts: pa.Array) -> Iterator[list[bytes]]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (decompress(t.as_py()).split() for t in texts)
 
 
 def _symbol_runs(window: int):
-    """Rows (symbol, doc_id, first, last): windows first..last of the document share the symbol."""
+    """Rows (symbol, content, doc_id, first, last): windows first..last of the document share the symbol.
+
+    `content` is a digest of all words in those windows.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, bounds = [], [], [0]
 
         def emit() -> pa.RecordBatch:
-            symbols = window_symbols(digest_words(words)[:, 0], window)
+            hashes = digest_words(words)
+            symbols = window_symbols(hashes[:, 0], window)
+            digests = window_digests(hashes[:, 1], window)
             edges = np.array(bounds)
             at = np.arange(len(symbols))
             owner = np.searchsorted(edges, at, side="right") - 1
             inside = at + window < edges[owner + 1]  # the last word before an edge is the mark between documents
             change = np.r_[True, (symbols[1:] != symbols[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])]
-            first = np.flatnonzero(change)
+            start = np.maximum.accumulate(np.where(change, at, 0))
+            first = np.flatnonzero((at - start) % window == 0)
             last = np.r_[first[1:], len(symbols)] - 1
             first, last = first[inside[first]], last[inside[first]]
             own = owner[first]
+            # Runs are cut at the length of a window, so the first and the last window hold all their words.
+            content = _join(_join(digests[first], digests[last]), last - first)
             return pa.RecordBatch.from_pydict(
                 {
                     "symbol": pa.array(symbols[first].view(np.int64)),
+                    "content": pa.array(content.view(np.int64)),
                     "doc_id": pa.array(ids, pa.int64()).take(pa.array(own)),
                     "first": pa.array((first - edges[own]).astype(np.int32)),
                     "last": pa.array((last - edges[own]).astype(np.int32)),
                 }
             )
 
-        for batch, i, text in _texts(batches):
-            if len(text) < window:
-                continue
-            ids.append(batch["doc_id"][i].as_py())
-            words += [*text, b" "]
-            bounds.append(len(words))
-            if len(words) > WORDS_AT_ONCE:
-                yield emit()
-                ids, words, bounds = [], [], [0]
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), _unpacked_words(batch["text"])):
+                if len(text) < window:
+                    continue
+                ids.append(doc_id)
+                words += [*text, b" "]
+                bounds.append(len(words))
+                if len(words) > WORDS_AT_ONCE:
+                    yield emit()
+                    ids, words, bounds = [], [], [0]
         if ids:
             yield emit()
 
     return runs
 
 
-def _wanted_windows(window: int):
-    """Rows (doc_id, at, digest_a, digest_b) for the windows in the runs of each document."""
+def _marked(spans: pa.Array | None, size: int, reach: int = 1) -> np.ndarray:
+    """Which of `size` positions lie in first..last + reach - 1 of some span."""
+    marks = np.zeros(size + reach + 1, np.int64)
+    if spans is not None:
+        np.add.at(marks, spans.field("first").to_numpy(), 1)
+        np.add.at(marks, spans.field("last").to_numpy() + reach, -1)
+    return np.cumsum(marks)[:size] > 0
+
+
+def _windows(window: int):
+    """Rows (doc_id, at, digest_a, digest_b) for the windows in the given runs of each document."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, i, text in _texts(batches):
-            hashes = digest_words(text)
-            runs = batch["runs"][i].values
-            first, last = runs.field("first").to_numpy(), runs.field("last").to_numpy()
-            mark = np.zeros(len(text) + 1, np.int64)
-            np.add.at(mark, first, 1)
-            np.add.at(mark, last + 1, -1)
-            at = np.flatnonzero(np.cumsum(mark) > 0)
-            at = at[at <= len(text) - window]
-            a, b = (window_digests(hashes[:, k], window)[at].view(np.int64) for k in (0, 1))
-            ids = pa.array([batch["doc_id"][i].as_py()], pa.int64()).take(pa.array(np.zeros(len(at), np.int64)))
-            yield pa.RecordBatch.from_pydict({"doc_id": ids, "at": pa.array(at.astype(np.int32)), "digest_a": pa.array(a), "digest_b": pa.array(b)})
+        for batch in batches:
+            for doc_id, words, runs in zip(batch["doc_id"].to_pylist(), _unpacked_words(batch["text"]), batch["runs"]):
+                hashes = digest_words(words)
+                at = np.flatnonzero(_marked(runs.values, len(words)))
+                at = at[at <= len(words) - window]
+                a, b = (window_digests(hashes[:, k], window)[at].view(np.int64) for k in (0, 1))
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": pa.array(np.full(len(at), doc_id, np.int64)), "at": pa.array(at.astype(np.int32)), "digest_a": pa.array(a), "digest_b": pa.array(b)}
+                )
 
     return windows
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, at) of each window of words that also starts in a document with a smaller doc_id."""
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    runs = saved(texts.mapInArrow(_symbol_runs(window), "symbol long, doc_id long, first int, last int"), "symbols")
-    shared = runs.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("symbol")
-    wanted = runs.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = texts.join(wanted, "doc_id").mapInArrow(_wanted_windows(window), "doc_id long, at int, digest_a long, digest_b long")
+    """(doc_id, first, last): windows first..last of words also start in a document with a smaller doc_id.
+
+    `docs` has doc_id and packed texts.
+    """
+    runs = saved(docs.mapInArrow(_symbol_runs(window), "symbol long, content long, doc_id long, first int, last int"), "symbols")
+    symbols = runs.groupBy("symbol").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"), F.min("content").alias("a"), F.max("content").alias("b")
+    )
+    shared = runs.join(symbols.where("owner < other").select("symbol", "owner", (F.col("a") != F.col("b")).alias("mixed")), "symbol")
+    shared = saved(shared, "shared-symbols")
+    span = ["doc_id", "first", "last"]
+    whole = shared.where("not mixed and doc_id > owner").select(*span)
+    # The first document with some content speaks for all others that have it.
+    mixed = shared.where("mixed").drop("owner")
+    owners = mixed.groupBy("symbol", "content").agg(F.min("doc_id").alias("owner"))
+    mixed = saved(mixed.join(owners, ["symbol", "content"]).select(*span, "owner"), "mixed-symbols")
+    whole = whole.unionByName(mixed.where("doc_id > owner").select(*span))
+    wanted = mixed.where("doc_id = owner").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    windows = docs.join(wanted, "doc_id").mapInArrow(_windows(window), "doc_id long, at int, digest_a long, digest_b long")
     windows = saved(windows, "windows")
     digest = ["digest_a", "digest_b"]
-    owners = windows.groupBy(*digest).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("b")).where("owner < b").drop("b")
-    return windows.join(owners, digest).where("doc_id > owner").select("doc_id", "at").distinct()
-
-
-def _without(window: int):
-    def kept(texts: pa.Array, repeats: pa.Array) -> Iterator[tuple[list[bytes], int]]:
-        """Words kept of each text, and how many it had."""
-        for text, at in zip(texts, repeats):
-            words = (text.as_py() or "").encode().split()
-            if not at.is_valid:
-                yield words, len(words)
-                continue
-            mark = np.zeros(len(words) + window + 1, np.int64)
-            starts = at.values.to_numpy()
-            np.add.at(mark, starts, 1)
-            np.add.at(mark, starts + window, -1)
-            covered = np.cumsum(mark)[: len(words)] > 0
-            yield [w for w, c in zip(words, covered.tolist()) if not c], len(words)
-
-    return kept
+    owners = windows.groupBy(*digest).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where("owner < other").drop("other")
+    single = windows.join(owners, digest).where("doc_id > owner").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    return whole.unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Each document without the words that belong to a window found in an earlier document.
 
     One row per input row: doc_id, n_words, n_removed and text, the kept words
-    joined by single spaces. Missing text has no words. Rows that share a
-    doc_id count as one document: they are never repeats of each other.
+    joined by single spaces. Missing text has no words. Rows without doc_id
+    keep all their words; rows that share a doc_id count as one document.
     """
-    repeats = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("at").alias("repeats"))
-    kept = _without(window)
+    packed = docs.select("doc_id", _packed(F.col("text")).alias("text"))
+    spans = repeated_windows(packed.where(F.col("doc_id").isNotNull()), window)
+    repeats = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, text: string>")
-    def shortened(texts: pa.Array, at: pa.Array) -> pa.Array:
-        rows = [(n, n - len(words), b" ".join(words).decode()) for words, n in kept(texts, at)]
+    def shortened(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        rows = []
+        for words, spans in zip(_unpacked_words(texts), repeats):
+            covered = _marked(spans.values, len(words), window)
+            kept = [w for w, gone in zip(words, covered.tolist()) if not gone] if covered.any() else words
+            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         columns = zip(*rows) if rows else [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["n_words", "n_removed", "text"])
 
-    joined = docs.select("doc_id", "text").join(repeats, "doc_id", "left")
+    joined = packed.join(repeats, "doc_id", "left")
     return joined.select("doc_id", shortened("text", "repeats").alias("kept")).select("doc_id", "kept.*")
