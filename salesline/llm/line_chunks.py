@@ -69,7 +69,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     # Grouping by the text itself compares the bytes; copies meet before the shuffle.
     same = chunks.join(repeated, "name", "left_semi").groupBy("name", "body").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
     different = same.groupBy("name").agg(F.count("*").alias("bodies"), F.min("owner").alias("owner"), F.max("copies").alias("copies"))
-    owners = different.where("bodies = 1 and copies > 1").select("name", "owner")
+    owners = saved(different.where("bodies = 1 and copies > 1").select("name", "owner"), "repeated-chunks")
     places = chunks.select("name", "doc_id", "first", "lines").join(owners, "name")
     within = places.where("doc_id = owner").groupBy("name").agg(F.min("first").alias("kept"))
     extra = places.join(within, "name").where("doc_id != owner or first != kept")
