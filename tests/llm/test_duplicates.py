@@ -8,7 +8,7 @@ from collections import defaultdict
 import brute
 import numpy as np
 import pytest
-from conftest import odd_texts, prose
+from texts import odd_texts, prose
 
 from salesline.llm import exact_dedup, line_chunks, repeats, simhash
 from salesline.llm.components import connected_components

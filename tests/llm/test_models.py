@@ -10,7 +10,7 @@ import brute
 import numpy as np
 import pytest
 import sentencepiece
-from conftest import odd_texts, prose
+from texts import odd_texts, prose
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 

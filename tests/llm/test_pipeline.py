@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import odd_texts, prose
+from texts import odd_texts, prose
 
 import corpus_pipeline
 
