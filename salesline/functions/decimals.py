@@ -16,18 +16,26 @@ from salesline.functions.text import col
 from salesline.schema import ROW_REVENUE, TOTAL_REVENUE
 
 
-def row_net_revenue(quantity: str | Column, unit_price: str | Column, discount: str | Column) -> Column:
+def row_net_revenue(
+    quantity: str | Column, unit_price: str | Column, discount: str | Column, order: str | Column | None = None
+) -> Column:
     """quantity * unit_price * (1 - discount), rounded to 9 then 2 places.
 
-    quantity (19,0) times price (18,9) is exact at (38,9) and is narrowed to
-    (27,9), which holds any product under 10^18. `1 - discount` is (10,9) for
-    a discount between 0 and 1. Their product is an exact (38,18). A product of
-    10^18 or more does not fit the fact's decimal(20,2) and fails the job
-    instead of being stored wrong.
+    quantity (19,0) times price (18,9) is exact at (38,9). Multiplying that by
+    `1 - discount` would need more than 38 digits, so its whole part and its
+    fraction are multiplied apart: the first product has nine places, and only
+    the second is rounded. A result that does not fit the fact's decimal(20,2)
+    stops the job with an error that names the order.
     """
-    gross = (col(quantity).cast("decimal(19,0)") * col(unit_price)).cast("decimal(27,9)")
+    gross = col(quantity).cast("decimal(19,0)") * col(unit_price)
     factor = (F.lit(1) - col(discount)).cast("decimal(10,9)")
-    return F.round(F.round(gross * factor, 9), 2).cast(ROW_REVENUE)
+    fraction = gross % F.lit(1).cast("decimal(1,0)")
+    whole = ((gross - fraction).try_cast("decimal(27,0)") * factor).try_cast("decimal(30,9)")
+    net = F.round(whole + F.round(fraction * factor, 9), 2).try_cast(ROW_REVENUE)
+    name = F.lit("") if order is None else F.coalesce(col(order), F.lit(""))
+    too_large = F.raise_error(F.concat(F.lit("net revenue does not fit decimal(20,2), order "), name)).cast(ROW_REVENUE)
+    known = gross.isNotNull() & factor.isNotNull()
+    return F.when(factor == 0, F.lit(0).cast(ROW_REVENUE)).when(known & net.isNull(), too_large).otherwise(net).cast(ROW_REVENUE)
 
 
 def _floor_div(num: Column, den: Column) -> Column:

@@ -155,7 +155,7 @@ def keep_valid(parsed: DataFrame) -> DataFrame:
 def with_net_revenue(valid: DataFrame) -> DataFrame:
     """Adds `net_revenue`; shipping is not revenue."""
     return valid.withColumn(
-        "net_revenue", row_net_revenue("quantity", "unit_price", "discount_pct")
+        "net_revenue", row_net_revenue("quantity", "unit_price", "discount_pct", "order_id")
     )
 
 
@@ -218,7 +218,7 @@ def classified_output(classified: DataFrame) -> DataFrame:
     deduplicated rows yields both tables without keeping anything in memory.
     """
     valid = F.col(REJECTION_REASON).isNull()
-    revenue = F.when(valid, row_net_revenue("quantity", "unit_price", "discount_pct"))
+    revenue = F.when(valid, row_net_revenue("quantity", "unit_price", "discount_pct", "order_id"))
     eligible = (F.col("payment_status") == F.lit("paid")) & (F.col("returned") == F.lit(False))
     fact_cols = [F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS]
     fact_cols += [
@@ -233,6 +233,18 @@ def classified_output(classified: DataFrame) -> DataFrame:
     return classified.select(kind, *fact_cols, *raw_cols, REJECTION_REASON)
 
 
+def spread_keys(cluster_by: tuple[str, ...]) -> list:
+    """What to hash-distribute a `classified_output` by when it is written.
+
+    Fact rows stay together by the cluster keys, each combination in a few
+    groups of orders, so that a common one fills several tasks. Rejects have
+    no fact columns and are spread by their raw text.
+    """
+    orders = F.pmod(F.xxhash64("order_id"), F.lit(16))
+    raw = F.xxhash64(*[f"raw_{c}" for c in STAGING_COLUMNS])
+    return [*cluster_by, F.when(F.col(KIND) == FACT_KIND, orders).otherwise(raw)]
+
+
 def fact_part(output: DataFrame) -> DataFrame:
     return output.select(*FACT_COLUMNS)
 

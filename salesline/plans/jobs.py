@@ -108,8 +108,7 @@ def build_clean_fact(
     """Clean the staging table into the fact, gate it, then publish it.
 
     One pass deduplicates and classifies the rows and writes fact rows and
-    rejects side by side, partitioned by kind and range-clustered on the fact
-    keys. The gate reads its metrics from those files; only when it passes are
+    rejects side by side, partitioned by kind and clustered on the fact keys. The gate reads its metrics from those files; only when it passes are
     the two partitions committed as the fact and the reject quarantine, so a
     failed gate leaves the previous fact current.
     """
@@ -118,7 +117,11 @@ def build_clean_fact(
     spark = run.store.spark
     output = clean.classified_output(clean.classify(clean.dedup_exact(raw)))
     path = run.store.write_files(
-        "classified_sales_rows", output, cluster_by=FACT_CLUSTER_KEYS, partition_by=(clean.KIND,)
+        "classified_sales_rows",
+        output,
+        cluster_by=FACT_CLUSTER_KEYS,
+        partition_by=(clean.KIND,),
+        spread_by=clean.spread_keys(FACT_CLUSTER_KEYS),
     )
     metrics = _gate_metrics(spark, path, output.schema)
     _enforce(metrics, expected)
@@ -260,6 +263,12 @@ def loaded_upload_ids(store: TableStore) -> DataFrame | None:
     return store.spark.read.parquet(*logs).select("upload_id")
 
 
+def quarantined_line_ids(store: TableStore) -> DataFrame | None:
+    """Ids of the lines that earlier loads quarantined."""
+    paths = [p for p in (_tag(c, UPLOAD_QUARANTINE_TABLE) for c in _staging_appends(store)) if p]
+    return store.spark.read.parquet(*paths).select("line_id") if paths else None
+
+
 def _finish_loads(store: TableStore) -> None:
     """Attach the log and quarantine of every committed staging append to their tables."""
     exposed = {
@@ -282,7 +291,8 @@ def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataF
     log and quarantine, then makes the uploads loaded at once: a stop before
     it leaves them unloaded, to be parsed again in full; a stop after it is
     completed on restart. No upload is skipped or loaded twice. Lines of
-    uploads missing from the manifest are quarantined on the first load.
+    uploads missing from the manifest are quarantined once, by the first load
+    that sees them, and loaded once their upload is listed.
     Returns the rows (with `upload_id`, `line_number`) loaded by this run.
     """
     store = run.store
@@ -292,9 +302,11 @@ def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataF
         done = loaded_upload_ids(store)
         todo = manifest if done is None else manifest.join(done, "upload_id", "left_anti")
         lines_todo = lines.join(todo.select("upload_id"), "upload_id", "left_semi")
-        if done is None:
-            orphans = lines.join(manifest.select("upload_id"), "upload_id", "left_anti")
-            lines_todo = lines_todo.unionByName(orphans)
+        orphans = lines.join(manifest.select("upload_id"), "upload_id", "left_anti")
+        quarantined = quarantined_line_ids(store)
+        if quarantined is not None:
+            orphans = orphans.join(quarantined, "line_id", "left_anti")
+        lines_todo = lines_todo.unionByName(orphans.select(lines_todo.columns))
         output = upload_parsing.line_output(upload_parsing.classify_lines(lines_todo, manifest))
         path = store.write_files("upload_lines_parsed", output, partition_by=("status",))
         written = spark.read.schema(output.schema).parquet(path)

@@ -171,9 +171,14 @@ def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gated, clustered publication of the fact; returns the published table."""
-    return jobs.build_clean_fact(new_run(spark, "fact"), staging(spark, data_dir))
+def build_clean_fact(
+    spark: SparkSession, data_dir: str, expected: checks.FactExpectations | None = None
+) -> DataFrame:
+    """Gated, clustered publication of the fact; returns the published table.
+
+    A fact that misses one of the `expected` counts stops the job unpublished.
+    """
+    return jobs.build_clean_fact(new_run(spark, "fact"), staging(spark, data_dir), expected)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,9 +280,18 @@ def answer_case_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 
-def assert_fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's metrics row against the original case's expected values."""
-    return checks.fact_metrics(fact(spark, data_dir), checks.FactExpectations())
+def assert_fact_metrics(
+    spark: SparkSession, data_dir: str, expected: checks.FactExpectations | None = None
+) -> DataFrame:
+    """The gate's metrics row.
+
+    Counts that the caller expects are enforced: an error names each one that
+    is missed. Without them `passed` compares with the default counts.
+    """
+    metrics = checks.fact_metrics(fact(spark, data_dir), expected or checks.FactExpectations())
+    if expected is not None:
+        checks.enforce_fact_metrics(metrics, expected)
+    return metrics
 
 
 def volume_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +311,11 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.status_breakdown(fact(spark, data_dir))
 
 
-def validation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_scorecard(
+    spark: SparkSession, data_dir: str, expected: checks.ScorecardExpectations = checks.ScorecardExpectations()
+) -> DataFrame:
     raw = staging(spark, data_dir)
-    return checks.scorecard(raw, clean.build_fact(raw), checks.ScorecardExpectations())
+    return checks.scorecard(raw, clean.build_fact(raw), expected)
 
 
 def _stored_fact_and_marts(spark: SparkSession, data_dir: str, label: str):

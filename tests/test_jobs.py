@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_rows
-from salesline.operators import checks
-from salesline.plans import jobs
+from salesline.operators import checks, clean
+from salesline.plans import jobs, queries
 from salesline.schema import FACT_TABLE, MART_TABLES, STAGING_COLUMNS, STAGING_TABLE
 from salesline.session import scratch_dir
 from salesline.sources import uploads
@@ -132,6 +132,39 @@ def test_ingest_loads_each_upload_once(spark):
     assert jobs.staging_table(store).count() == 5
 
 
+def test_lines_of_unknown_uploads_are_quarantined_on_every_load(spark):
+    store = TableStore(spark, scratch_dir(spark, "unknown-uploads"))
+    jobs.ensure_staging(new_run(spark, "a", store), store.write_files("base", raw_rows(spark, [{}])))
+    lines, manifest = upload_inputs(spark)
+    jobs.ingest_csv_uploads(new_run(spark, "a", store), lines, manifest)
+    # A made-up upload that is not listed yet: a copy of the lines of upload 2 under new ids.
+    late = lines.where("upload_id = 2").withColumns({"upload_id": F.lit(77).cast("long"), "line_id": F.col("line_id") + 1000})
+    both = lines.unionByName(late)
+    expected = 3 + late.where("line_number > 1").count()
+    for run in ("b", "c"):
+        jobs.ingest_csv_uploads(new_run(spark, run, store), both, manifest)
+        assert store.read(jobs.UPLOAD_QUARANTINE_TABLE).count() == expected
+    listed = manifest.unionByName(manifest.where("upload_id = 2").withColumn("upload_id", F.lit(77).cast("long")))
+    assert jobs.ingest_csv_uploads(new_run(spark, "d", store), both, listed).count() == 1
+    assert jobs.ingest_csv_uploads(new_run(spark, "e", store), both, listed).count() == 0
+
+
+def test_rejects_fill_several_partitions(spark, sf0001):
+    output = clean.classified_output(clean.classify(clean.dedup_exact(spark.read.parquet(f"{sf0001}/stg_sales_raw.parquet"))))
+    spread = output.repartition(8, *clean.spread_keys(("product_category", "region", "channel")))
+    assert spread.where("kind = 'reject'").select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_expected_counts_are_enforced_by_the_queries(spark, sf0001):
+    right = queries.assert_fact_metrics(spark, sf0001).first()
+    met = checks.FactExpectations(right.clean_rows, right.revenue_eligible_rows, right.total_months)
+    assert queries.assert_fact_metrics(spark, sf0001, met).first().passed
+    missed = checks.FactExpectations(right.clean_rows + 1, right.revenue_eligible_rows, right.total_months)
+    for query in (queries.assert_fact_metrics, queries.build_clean_fact):
+        with pytest.raises(checks.MetricGateError, match="clean_rows"):
+            query(spark, sf0001, missed)
+
+
 def test_ingest_restart_after_commit_completes_logs(spark, monkeypatch):
     store = TableStore(spark, scratch_dir(spark, "ingest-restart"))
     jobs.ensure_staging(new_run(spark, "a", store), store.write_files("base", raw_rows(spark, [{}])))

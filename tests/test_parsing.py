@@ -84,6 +84,10 @@ REVENUE = [
     (1, "10.01", "0.5", "5.01"),
     (5, "10", "1", "0.00"),
     (1, "0.0049996", "0", "0.00"),
+    (10**18, "5", "1", "0.00"),
+    (10**18, "0.5", "0.9", "50000000000000000.00"),
+    (9 * 10**18, "999999999", "1", "0.00"),
+    (9 * 10**18, "0.123456789", "0.999999999", "1111111101.00"),
 ]
 
 
@@ -94,6 +98,12 @@ def test_net_revenue_exact(spark):
     assert got == [D(e) for *_, e in REVENUE]
 
 
+def test_net_revenue_that_does_not_fit_names_the_order(spark):
+    df = spark.createDataFrame([(10**18, D("5"), D("0.5"), "SO-9")], "q bigint, p decimal(18,9), d decimal(18,9), o string")
+    with pytest.raises(Exception, match="SO-9"):
+        df.select(decimals.row_net_revenue("q", "p", "d", "o")).collect()
+
+
 def test_ratio_rounds_exactly(spark):
     # (total, count, expected): halves go away from zero, first to 9 places then to 2.
     cases = [
