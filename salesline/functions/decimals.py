@@ -62,6 +62,21 @@ def ratio_9_then_2(total: str | Column, count: str | Column) -> Column:
     return F.when(n > 0, (signed / F.lit(100)).cast(TOTAL_REVENUE))
 
 
+def share_9_then_2(total: str | Column, part: str | Column, whole: str | Column) -> Column:
+    """total * part / whole rounded half away from zero to 9 places, then to 2.
+
+    For a non-negative total with two decimal places and whole numbers `part`
+    and `whole`; NULL when one of them is NULL. Whole cents and the remainder
+    are scaled apart, which leaves room for large totals.
+    """
+    w = col(whole).cast("decimal(29,0)")
+    product = (col(total) * F.lit(100)).cast("decimal(38,0)") * col(part).cast("decimal(29,0)")
+    rest = (product % w).cast("decimal(29,0)")
+    billionths = _floor_div(product - rest, w) * F.lit(10_000_000) + _floor_div(rest * F.lit(20_000_000) + w, w * F.lit(2))
+    cents = _floor_div(billionths * F.lit(2) + F.lit(10_000_000), F.lit(20_000_000).cast("decimal(20,0)"))
+    return (cents / F.lit(100)).cast(TOTAL_REVENUE)
+
+
 def percent_rate(part: str | Column, whole: str | Column) -> Column:
     """100 * (part / whole) in double precision, rounded to two places."""
     p, w = col(part), col(whole)

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.operators import checks, clean, marts, profile, reports
+from salesline.operators import analysis, checks, clean, marts, profile, repair, reports
 from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, STAGING_COLUMNS, STAGING_TABLE
+from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
-from salesline.sources.tables import TableStore, columns_tag
+from salesline.sources.tables import TableStore, columns_tag, publish_by_name
 
 FACT_DESCRIPTION = "Clean, typed sales fact: one row per distinct valid staging row"
 REJECTS_TABLE = "rejected_sales_rows"
@@ -49,6 +50,7 @@ class Run:
 def profile_staging(run: Run, raw: DataFrame) -> DataFrame:
     """Profile the staging table: one summary row plus six side reports."""
     side = {
+        "profile_duplicates": profile.duplicate_profile(raw),
         "profile_schema": profile.schema_report(run.store.spark, raw),
         "profile_payment_status": profile.value_counts(raw, "payment_status"),
         "profile_uncastable_quantity": profile.uncastable_rows(raw),
@@ -157,6 +159,49 @@ def reject_quarantine(run: Run, raw: DataFrame) -> DataFrame:
     return run.write(REJECTS_TABLE, clean.rejects(clean.dedup_exact(raw)))
 
 
+def reprocess_rejects(run: Run, raw: DataFrame) -> DataFrame:
+    """Read the rejected rows again with wider format rules; return those that now pass.
+
+    Recovered rows and rows that fail again go to tables of their own; the
+    fact is not touched.
+    """
+    attempts = run.write("reject_repair_attempts", repair.read_again(clean.rejects(clean.dedup_exact(raw))))
+    run.write("still_rejected_sales_rows", repair.still_rejected(attempts))
+    return run.write("recovered_sales_rows", repair.recovered_rows(attempts))
+
+
+def conform_spellings(run: Run, fact: DataFrame) -> DataFrame:
+    """Write a copy of the fact with one spelling for values that differ only by case.
+
+    Returns the spellings that were replaced; the fact itself stays as it is.
+    """
+    minor = run.write("minor_spellings", analysis.minor_spellings(fact))
+    run.write("fact_sales_conformed", analysis.conform_spellings(fact, minor))
+    return minor
+
+
+# ---------------------------------------------------------------- named tables
+
+
+def publish_named_tables(run: Run, raw: DataFrame) -> DataFrame:
+    """Make staging, fact and marts readable by name in SQL; return their sizes.
+
+    Everything is built before the first name changes, so a failed build
+    leaves the former tables in place.
+    """
+    run.write(STAGING_TABLE, raw)
+    refresh_aggregate_marts(run, build_clean_fact(run, raw))
+    names = (STAGING_TABLE, FACT_TABLE, *MART_TABLES)
+    for name in names:
+        publish_by_name(run.store, name)
+    spark = run.store.spark
+    rows = []
+    for name in names:
+        published = spark.table(name)
+        rows.append((name, len(published.columns), published.count(), spark.catalog.getTable(name).description))
+    return spark.createDataFrame(rows, "table_name string, column_count bigint, row_count bigint, description string")
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -337,6 +382,13 @@ def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataF
     return spark.read.parquet(commit.path).select(*upload_parsing.LOADED_COLUMNS)
 
 
+def check_completeness(run: Run, lines: DataFrame, manifest: DataFrame, controls: DataFrame) -> DataFrame:
+    """Compare every upload with its announcement and write the list of those to request again."""
+    found = run.write("upload_completeness", upload_checks.upload_completeness(lines, manifest, controls))
+    run.write("uploads_to_request_again", found.where(F.col("upload_status").isin("missing", "truncated")))
+    return found
+
+
 def staging_table(store: TableStore) -> DataFrame:
     """The staging table: base rows plus every committed upload append, sixteen columns."""
     return store.read(STAGING_TABLE, columns=STAGING_COLUMNS)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from salesline.functions import parsing
 from salesline.functions.text import clean_lower, clean_text, clean_upper
-from salesline.operators import approx, checks, clean, marts, profile, reports
+from salesline.operators import analysis, approx, checks, clean, marts, profile, reports
 from salesline.plans import jobs
 from salesline.schema import STAGING_TABLE, TEXT_COLUMNS
 from salesline.session import scratch_dir
+from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
 from salesline.sources.tables import TableStore, new_version
 from salesline.streaming import uploads as streaming
@@ -401,6 +402,70 @@ def full_rebuild_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_rebuild(run, table_path(data_dir, STAGING_TABLE), lines, manifest)
 
 
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier upload's content."""
+    return upload_checks.resent_uploads(*_upload_inputs(spark, data_dir))
+
+
+def verify_upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received against announced size of every upload; writes the list to request again."""
+    controls = table(spark, data_dir, "upload_controls")
+    return jobs.check_completeness(new_run(spark, "completeness"), *_upload_inputs(spark, data_dir), controls)
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew with later uploads."""
+    lines, manifest = _upload_inputs(spark, data_dir)
+    rows = upload_parsing.staged_rows(upload_parsing.classify_lines(lines, manifest))
+    return analysis.revenue_restatement(rows, manifest)
+
+
+# ------------------------------------------------------------------ analyses
+
+
+def conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on what an order should have once."""
+    return analysis.conflicting_orders(fact(spark, data_dir))
+
+
+def conform_dimension_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a copy of the fact with one spelling per value; returns the replaced spellings."""
+    run = new_run(spark, "spellings")
+    return jobs.conform_spellings(run, jobs.build_clean_fact(run, staging(spark, data_dir)))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first order, and how many order again later."""
+    return analysis.cohort_retention(fact(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same orders."""
+    baskets = new_run(spark, "baskets").write("order_products", analysis.order_products(fact(spark, data_dir)))
+    return analysis.bought_together(baskets)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue change on the same month last year, by cause."""
+    return analysis.revenue_change_drivers(fact(spark, data_dir))
+
+
+def suspicious_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows priced ten times above or below their product's median."""
+    priced = new_run(spark, "prices").write("priced_rows", analysis.priced_rows(staging(spark, data_dir)))
+    return analysis.suspicious_prices(priced)
+
+
+def reprocess_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes and returns the rejected rows that pass with wider format rules."""
+    return jobs.reprocess_rejects(new_run(spark, "repair"), staging(spark, data_dir))
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes staging, fact and marts under their names in SQL; returns their sizes."""
+    return jobs.publish_named_tables(new_run(spark, "named"), staging(spark, data_dir))
+
+
 # ------------------------------------------------------------------ streaming
 
 

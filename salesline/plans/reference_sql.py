@@ -80,6 +80,15 @@ QUERIES_WITH_SQL = (
     "streaming_reject_quarantine",
     "streaming_monthly_sales",
     "customer_concentration",
+    "conflicting_orders",
+    "conform_dimension_spellings",
+    "customer_cohort_retention",
+    "products_bought_together",
+    "revenue_change_drivers",
+    "suspicious_price_rows",
+    "monthly_revenue_restatement",
+    "resent_uploads",
+    "verify_upload_completeness",
 )
 
 _HEADER = re.compile(r"^--\s*(needs|bind):\s*(.*)$")

@@ -268,3 +268,33 @@ class TableStore:
     def describe(self, name: str) -> Commit | None:
         live = self.live_commits(name)
         return live[0] if live else None
+
+
+def publish_by_name(store: TableStore, name: str) -> None:
+    """Make the last full version of a stored table readable as `name` in the session's catalog.
+
+    The name becomes an external table over the stored files, with the
+    version's description. An earlier publication is pointed at the new files
+    and can no longer be read; its files are left for the storage's own
+    clean-up. A managed table of that name is refused, as replacing it would
+    delete its files.
+    """
+    spark = store.spark
+    schema = store.read(name).schema
+    current = store.describe(name)
+    location = current.path.replace("'", "\\'")
+    target = f"{spark.catalog.currentDatabase()}.{name}"
+    exists = spark.catalog.tableExists(target)
+    if exists and spark.catalog.getTable(target).tableType != "EXTERNAL":
+        raise ValueError(f"{target} is a managed table or a view; drop or rename it before publishing")
+    if exists and spark.table(target).schema != schema:
+        spark.sql(f"DROP TABLE {target}")
+        exists = False
+    if exists:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION '{location}'")
+    comment = "NULL" if current.description is None else "'" + current.description.replace("'", "\\'") + "'"
+    spark.sql(f"COMMENT ON TABLE {target} IS {comment}")
+    spark.catalog.refreshTable(target)

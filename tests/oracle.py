@@ -13,6 +13,7 @@ INPUT_TABLES = (
     "stg_sales_raw",
     "csv_upload_lines",
     "uploads",
+    "upload_controls",
     "lineitem",
     "orders",
     "part",
