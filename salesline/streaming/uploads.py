@@ -6,7 +6,7 @@ streaming queries turn them into tables:
 * the load stream parses every line as the batch loader does and appends
   staging rows and quarantined lines;
 * the clean stream also drops exact duplicate rows across all uploads (state
-  keeps every distinct row seen, so a copy is dropped however late it
+  keeps a digest of every distinct row, so a copy is dropped however late it
   arrives), quarantines the distinct rows that fail cleaning, appends the
   valid ones to a streaming fact and refreshes the monthly mart for the
   months each micro-batch touched, so late rows update their own month.
@@ -161,13 +161,15 @@ def _refresh_months(run: StreamRun, batch_fact: DataFrame, version: str) -> None
 def start_clean_stream(run: StreamRun, lines: DataFrame, manifest: DataFrame, available_now: bool = True):
     """Distinct rows, rejects, fact rows and the monthly mart from arriving lines.
 
-    The deduplication state holds every distinct row seen; with a large
+    The deduplication state holds a digest of every distinct row seen; with a large
     backlog, run it on the RocksDB state store so the state lives off the
     heap.
     """
     loaded = classified_stream(lines, manifest).where(F.col("status") == F.lit(upload_parsing.LOADED))
     rows = upload_parsing.staged_rows(loaded).select(*STAGING_COLUMNS)
-    distinct_rows = rows.dropDuplicates(list(STAGING_COLUMNS))
+    # JSON leaves out NULL fields, so a NULL and an empty text give different digests.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGING_COLUMNS)), 256))
+    distinct_rows = rows.withColumn("row_digest", digest).dropDuplicates(["row_digest"]).drop("row_digest")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         version = run.batch_version(batch_id)
