@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from helpers import raw_rows
@@ -11,6 +13,7 @@ from salesline.plans import jobs, queries
 from salesline.schema import FACT_TABLE, MART_TABLES, STAGING_TABLE
 from salesline.session import scratch_dir
 from salesline.sources.tables import TableStore, new_version
+from salesline.sources.upload_checks import resent_uploads
 
 
 def new_run(spark, root=None):
@@ -73,3 +76,16 @@ def test_publication_by_name(spark):
     with pytest.raises(Exception):
         jobs.publish_named_tables(new_run(spark), raw_rows(spark, [{"quantity": str(10**18), "unit_price": "900"}]))
     assert [r.order_id for r in spark.table(FACT_TABLE).collect()] == ["3"]
+
+
+def test_resent_uploads_have_equal_lines(spark):
+    # Made-up files: 1 repeats 2, which came first; 3 swaps two lines, 4 repeats a line, 9 is not listed.
+    texts = {1: ["h", "a", "b"], 2: ["h", "a", "b"], 3: ["h", "b", "a"], 4: ["h", "a", "b", "b"], 9: ["h", "a", "b"]}
+    rows = [(u, i, t) for u, lines in texts.items() for i, t in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "upload_id bigint, line_number bigint, line string")
+    days = {1: 5, 2: 1, 3: 6, 4: 7, 5: 8, 6: 9}
+    uploads = spark.createDataFrame(
+        [(u, f"f{u}.csv", dt.datetime(2024, 1, d)) for u, d in days.items()],
+        "upload_id bigint, file_name string, uploaded_at timestamp_ntz",
+    )
+    assert [tuple(r) for r in resent_uploads(lines, uploads).collect()] == [(1, 2, 3, False)]
