@@ -1,10 +1,9 @@
 """Removal of repeated blocks of lines.
 
-Each document is cut into chunks of lines where a rolling hash over the last
-few line hashes takes certain values. The cuts depend only on the lines around
-them, so a block that stands further down in another document is cut at the
-same lines. Chunks of several lines that occur again are removed everywhere
-but in the first document that has them, after their bytes have been compared.
+Every two neighbouring lines of a document are one chunk, so chunks overlap
+and a repeated block of any length consists of repeated chunks, whatever
+stands around it. Chunks that occur again are removed everywhere but in the
+first document that has them, after their bytes have been compared.
 """
 
 from __future__ import annotations
@@ -17,78 +16,87 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import saved
+from salesline.llm.tables import TEXT_KEY, saved, text_version
 
-# Lines that the rolling hash covers, and lines in a chunk on average beyond those.
-ROLLING_LINES = 2
-CHUNK_LINES = 4
-LEAST_LINES = 2
-
-
-def chunk_ends(hashes: np.ndarray) -> np.ndarray:
-    """Line numbers after which the chunks of a document end; the last is its number of lines."""
-    with np.errstate(over="ignore"):
-        rolling = hashes.copy()
-        for back in range(1, ROLLING_LINES):
-            rolling[back:] = rolling[back:] + hashes[:-back] * np.uint64(0x9E3779B97F4A7C15) ** np.uint64(back)
-        rolling = (rolling ^ (rolling >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    ends = np.flatnonzero((rolling >> np.uint64(40)) % np.uint64(CHUNK_LINES) == 0) + 1
-    return ends if len(ends) and ends[-1] == len(hashes) else np.append(ends, len(hashes))
+CHUNK_LINES = 2
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chunks of several lines of each document, each different one once: doc_id, first, lines, name, body."""
-    kinds = {"doc_id": pa.int64(), "first": pa.int32(), "lines": pa.int32(), "name": pa.binary(), "body": pa.string()}
+    """The chunks of each document that are not empty: doc_id, version, first (its first line), name."""
     for batch in batches:
-        columns: dict[str, list] = {name: [] for name in kinds}
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        rows, firsts, names = [], [], []
+        for row, text in enumerate(batch["text"]):
             lines = (text.as_py() or "").split("\n")
-            hashes = np.fromiter((xxhash.xxh3_64_intdigest(x) for x in lines), np.uint64, len(lines))
-            start = 0
-            for end in chunk_ends(hashes).tolist():
-                if end - start >= LEAST_LINES and any(lines[start:end]):
-                    body = "\n".join(lines[start:end])
-                    for column, value in zip(columns.values(), (doc_id, start, end - start, xxhash.xxh3_128_digest(body), body)):
-                        column.append(value)
-                start = end
-        yield pa.RecordBatch.from_pydict({name: pa.array(columns[name], kind) for name, kind in kinds.items()})
+            for first in range(len(lines) - CHUNK_LINES + 1):
+                chunk = lines[first : first + CHUNK_LINES]
+                if any(chunk):
+                    rows.append(row)
+                    firsts.append(first)
+                    names.append(xxhash.xxh3_128_digest("\n".join(chunk)))
+        rows = pa.array(rows, pa.int64())
+        columns = {"doc_id": batch["doc_id"].take(rows), "version": batch["version"].take(rows)}
+        yield pa.RecordBatch.from_pydict({**columns, "first": pa.array(firsts, pa.int32()), "name": pa.array(names, pa.binary())})
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name and text of the given chunks of each document."""
+    for batch in batches:
+        names, bodies = [], []
+        for text, chunks in zip(batch["text"], batch["chunks"]):
+            lines = text.as_py().split("\n")
+            for chunk in chunks.as_py():
+                names.append(chunk["name"])
+                bodies.append("\n".join(lines[chunk["first"] : chunk["first"] + CHUNK_LINES]))
+        yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.binary()), "body": pa.array(bodies, pa.string())})
+
+
+def _repeated_lines(size: int, chunks: list[dict]) -> np.ndarray:
+    """Which of `size` lines lie in a chunk that an earlier document has, or that stands further up.
+
+    A chunk that overlaps its own first place takes only the lines after that.
+    """
+    gone, places = np.zeros(size, bool), {}
+    for chunk in sorted(chunks, key=lambda c: c["first"]):
+        first = chunk["first"]
+        start = max(first, places.setdefault(chunk["name"], first) + CHUNK_LINES) if chunk["own"] else first
+        gone[start : first + CHUNK_LINES] = True
+    return gone
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Each document without the blocks of lines that an earlier document, or its own text further up, already has.
 
-    One row per input row: doc_id, n_lines, n_removed and text. Missing text
-    has no lines. Lines end at line feeds; chunks of one line or of empty
-    lines only are always kept. Rows without doc_id keep all their lines;
-    rows that share a doc_id count as one document, and a chunk stays at its
-    first place in each of them.
+    One row per input row: doc_id, n_lines, n_removed and text. A block has
+    two lines or more, not all of them empty. Missing text has no lines.
+    Lines end at line feeds. Rows without doc_id keep all their lines; rows
+    that share a doc_id count as one document, and a block stays at its first
+    place in each of them.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    chunks = saved(texts.mapInArrow(_chunks, "doc_id long, first int, lines int, name binary, body string"), "line-chunks")
-    repeated = chunks.groupBy("name").count().where("count > 1").select("name")
+    texts = docs.select("doc_id", text_version(), "text")
+    known = texts.where(F.col("doc_id").isNotNull())
+    chunks = saved(known.mapInArrow(_chunks, "doc_id long, version long, first int, name binary"), "line-chunks")
+    owners = chunks.groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1")
+    places = chunks.join(owners.drop("copies"), "name")
+    places = saved(places.select(*TEXT_KEY, "first", "name", (F.col("doc_id") == F.col("owner")).alias("own")), "repeated-chunks")
     # Grouping by the text itself compares the bytes; copies meet before the shuffle.
-    same = chunks.join(repeated, "name", "left_semi").groupBy("name", "body").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-    different = same.groupBy("name").agg(F.count("*").alias("bodies"), F.min("owner").alias("owner"), F.max("copies").alias("copies"))
-    owners = saved(different.where("bodies = 1 and copies > 1").select("name", "owner"), "repeated-chunks")
-    places = chunks.select("name", "doc_id", "first", "lines").join(owners, "name")
-    within = places.where("doc_id = owner").groupBy("name").agg(F.min("first").alias("kept"))
-    extra = places.join(within, "name").where("doc_id != owner or first != kept")
-    removed = extra.groupBy("doc_id").agg(F.collect_set(F.struct("first", "lines")).alias("removed"))
+    spots = places.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "name")).alias("chunks"))
+    bodies = known.join(spots, TEXT_KEY).select("text", "chunks").mapInArrow(_bodies, "name binary, body string")
+    different = bodies.groupBy("name", "body").agg(F.lit(1).alias("one")).groupBy("name").count().where("count > 1")
+    equal = places.join(saved(different.select("name"), "unequal-chunks"), "name", "left_anti")
+    repeated = equal.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "name", "own")).alias("chunks"))
 
     @F.arrow_udf("struct<n_lines: int, n_removed: int, text: string>")
-    def shortened(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    def shortened(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = []
-        for text, spans in zip(texts, removed):
+        for text, chunks in zip(texts, repeated):
             lines = text.as_py().split("\n") if text.is_valid else []
             kept = lines
-            if spans.is_valid:
-                gone = np.zeros(len(lines), bool)
-                for span in spans.as_py():
-                    gone[span["first"] : span["first"] + span["lines"]] = True
+            if chunks.is_valid:
+                gone = _repeated_lines(len(lines), chunks.as_py())
                 kept = [line for line, out in zip(lines, gone.tolist()) if not out]
             rows.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
         columns = zip(*rows) if rows else [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.string()))], ["n_lines", "n_removed", "text"])
 
-    joined = docs.select("doc_id", "text").join(removed, "doc_id", "left")
-    return joined.select("doc_id", shortened("text", "removed").alias("kept")).select("doc_id", "kept.*")
+    joined = texts.join(repeated, TEXT_KEY, "left")
+    return joined.select("doc_id", shortened("text", "chunks").alias("kept")).select("doc_id", "kept.*")

@@ -47,6 +47,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# What tells documents apart where several texts share a doc_id.
+TEXT_KEY = ["doc_id", "version"]
+
+
+def text_version(text: str = "text") -> Column:
+    """`version`, a hash of the text, by which results find the right one of several rows with the same doc_id."""
+    return F.xxhash64(text).alias("version")
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of every model's training rows."""
     digest = F.crc32(F.col(doc_id).cast("string").cast("binary"))

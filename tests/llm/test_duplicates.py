@@ -98,8 +98,32 @@ def test_repeated_blocks_of_lines(documents):
     kept = found[2].text.split("\n")
     assert kept[0] == "new first line" and kept[-1] == "new last line" and found[2].n_removed > 20
     assert found[2].n_lines == 42 == found[2].n_removed + len(kept)
-    # Only chunks of a single line stay, and the chunk across the joint of the two copies.
-    assert found[7].n_removed > 30 and found[8].n_removed > 60
+    assert found[2].text == "new first line\nnew last line"
+    assert found[7].n_removed == 40 and found[8].n_removed == 80
+
+
+@pytest.mark.parametrize("size", range(2, 9))
+def test_short_blocks_in_other_surroundings(documents, size):
+    block = [f"shared {k} {prose(k, 8)}" for k in range(size)]
+    around = lambda i: ([f"above {i} {k}" for k in range(i % 4)], [f"below {i} {k}" for k in range(i % 3)])
+    rows = [(i, "\n".join([*around(i)[0], *block, *around(i)[1]])) for i in range(1, 13)]
+    rows.append((20, "\n".join(["alone", block[0], "between", block[1]])))
+    found = {r.doc_id: (r.n_removed, r.text) for r in line_chunks.remove_repeated_chunks(documents(rows)).collect()}
+    assert found[1] == (0, rows[0][1]) and found[20] == (0, rows[-1][1])
+    for i in range(2, 13):
+        assert found[i] == (size, "\n".join(sum(around(i), [])))
+
+
+def test_blocks_repeated_within_a_document(documents):
+    rows = [(1, "a\na\na\na\na"), (2, "b\nc\nd\nb\nc\ne"), (3, "f\ng\nf\ng\nf")]
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents(rows)).collect()}
+    assert found == {1: "a\na", 2: "b\nc\nd\ne", 3: "f\ng"}
+
+
+def test_lines_of_texts_that_share_an_id(documents):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (2, "only\nhere\nd"), (2, "e")]
+    found = sorted((r.doc_id, r.text) for r in line_chunks.remove_repeated_chunks(documents(rows)).collect())
+    assert found == [(1, "a\nb\nc"), (2, ""), (2, "e"), (2, "only\nhere\nd")]
 
 
 @pytest.mark.parametrize("operator", [exact_dedup.deduplicate_exact, simhash.deduplicate_near, repeats.remove_repeats, line_chunks.remove_repeated_chunks])
