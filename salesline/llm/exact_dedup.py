@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import saved
+from salesline.llm.tables import keep_best, numbered, saved
 
 BASE = 256
 MODULUS = 2**255 - 19
@@ -96,6 +96,12 @@ def deduplicate_exact(docs: DataFrame, piece_bytes: int = PIECE_BYTES, modulus:
 
 
 def keep_distinct(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that exact deduplication keeps, one for each text, with all their columns."""
-    dropped = deduplicate_exact(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of `docs` for each text, the one with the largest doc_id, with all its columns.
+
+    Rows are told apart by a number of their own, so doc_id may be missing or
+    repeated.
+    """
+    rows = numbered(docs)
+    copies = deduplicate_exact(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("group_size > 1")
+    groups = copies.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")).join(rows.select("row", "doc.doc_id"), "row")
+    return keep_best(rows, groups, F.max(F.struct("doc_id", "row")))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesline.llm.components import connected_components
-from salesline.llm.tables import saved
+from salesline.llm.tables import keep_best, numbered, saved
 
 BITS = 64
 SEED = 42
@@ -264,6 +264,12 @@ def deduplicate_near(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distan
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of `docs` with the smallest doc_id of their group of near duplicates."""
-    dropped = deduplicate_near(docs, shingle_words, distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of `docs` for each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Rows are told apart by a number of their own, so doc_id may be missing or
+    repeated; a row without doc_id stays only in a group that has none.
+    """
+    rows = numbered(docs)
+    near = deduplicate_near(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, distance)
+    groups = near.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).join(rows.select("row", "doc.doc_id"), "row")
+    return keep_best(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")))

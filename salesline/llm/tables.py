@@ -56,6 +56,24 @@ def text_version(text: str = "text") -> Column:
     return F.xxhash64(text).alias("version")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`row`, a number of its own for each row of `docs`, and `doc`, all its columns.
+
+    The table is saved, so every later step finds the same numbers.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+
+
+def keep_best(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The documents of a numbered table, only one from each group of `groups` (row, group, doc_id).
+
+    `best` aggregates a group to a struct that holds the `row` that stays.
+    """
+    groups = saved(groups, "groups-of-copies")
+    stay = groups.groupBy("group").agg(best.alias("best")).select("best.row")
+    return rows.join(groups.select("row").join(stay, "row", "left_anti"), "row", "left_anti").select("doc.*")
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of every model's training rows."""
     digest = F.crc32(F.col(doc_id).cast("string").cast("binary"))

@@ -26,6 +26,15 @@ def test_exact_groups_even_with_clashing_fingerprints(documents, modulus, piece_
     assert len(found) == len(rows) and {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("keep, best", [(exact_dedup.keep_distinct, 2), (simhash.keep_one_of_each, 1)])
+def test_one_row_stays_for_each_text_whatever_its_id(documents, keep, best):
+    a, b, c, d = (prose(k, 60) for k in range(4))
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (3, d), (3, d)]
+    found = keep(documents(rows))
+    assert found.columns == documents(rows).columns
+    assert sorted((r.text, r.doc_id) for r in found.collect()) == sorted([(a, best), (b, 1), (c, None), (d, 3)])
+
+
 def test_fingerprints_of_parts_combine():
     data = prose(1, 300).encode()
     whole = (len(data), int.from_bytes(data, "big") % exact_dedup.MODULUS)
