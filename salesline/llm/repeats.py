@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import saved
+from salesline.llm.tables import TEXT_KEY, saved, text_version
 
 WINDOW_WORDS = 50
 ROUNDS = 4
@@ -132,13 +132,13 @@ def _unpacked_words(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _symbol_runs(window: int):
-    """Rows (symbol, content, doc_id, first, last): windows first..last of the document share the symbol.
+    """Rows (symbol, content, doc_id, version, first, last): windows first..last of the document share the symbol.
 
     `content` is a digest of all words in those windows.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, words, bounds = [], [], [0]
+        ids, versions, words, bounds = [], [], [], [0]
 
         def emit() -> pa.RecordBatch:
             hashes = digest_words(words)
@@ -161,21 +161,23 @@ def _symbol_runs(window: int):
                     "symbol": pa.array(symbols[first].view(np.int64)),
                     "content": pa.array(content.view(np.int64)),
                     "doc_id": pa.array(ids, pa.int64()).take(pa.array(own)),
+                    "version": pa.array(versions, pa.int64()).take(pa.array(own)),
                     "first": pa.array((first - edges[own]).astype(np.int32)),
                     "last": pa.array((last - edges[own]).astype(np.int32)),
                 }
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), _unpacked_words(batch["text"])):
+            for doc_id, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), _unpacked_words(batch["text"])):
                 if len(text) < window:
                     continue
                 ids.append(doc_id)
+                versions.append(version)
                 words += [*text, b" "]
                 bounds.append(len(words))
                 if len(words) > WORDS_AT_ONCE:
                     yield emit()
-                    ids, words, bounds = [], [], [0]
+                    ids, versions, words, bounds = [], [], [], [0]
         if ids:
             yield emit()
 
@@ -192,46 +194,47 @@ def _marked(spans: pa.Array | None, size: int, reach: int = 1) -> np.ndarray:
 
 
 def _windows(window: int):
-    """Rows (doc_id, at, digest_a, digest_b) for the windows in the given runs of each document."""
+    """Rows (doc_id, version, at, digest_a, digest_b) for the windows in the given runs of each document."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, words, runs in zip(batch["doc_id"].to_pylist(), _unpacked_words(batch["text"]), batch["runs"]):
+            for doc_id, version, words, runs in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), _unpacked_words(batch["text"]), batch["runs"]):
                 hashes = digest_words(words)
                 at = np.flatnonzero(_marked(runs.values, len(words)))
                 at = at[at <= len(words) - window]
                 a, b = (window_digests(hashes[:, k], window)[at].view(np.int64) for k in (0, 1))
+                keys = {name: pa.array(np.full(len(at), key, np.int64)) for name, key in zip(TEXT_KEY, (doc_id, version))}
                 yield pa.RecordBatch.from_pydict(
-                    {"doc_id": pa.array(np.full(len(at), doc_id, np.int64)), "at": pa.array(at.astype(np.int32)), "digest_a": pa.array(a), "digest_b": pa.array(b)}
+                    {**keys, "at": pa.array(at.astype(np.int32)), "digest_a": pa.array(a), "digest_b": pa.array(b)}
                 )
 
     return windows
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, first, last): windows first..last of words also start in a document with a smaller doc_id.
+    """(doc_id, version, first, last): windows first..last of words also start in a document with a smaller doc_id.
 
-    `docs` has doc_id and packed texts.
+    `docs` has doc_id, the version of the text and packed texts.
     """
-    runs = saved(docs.mapInArrow(_symbol_runs(window), "symbol long, content long, doc_id long, first int, last int"), "symbols")
+    runs = saved(docs.mapInArrow(_symbol_runs(window), "symbol long, content long, doc_id long, version long, first int, last int"), "symbols")
     symbols = runs.groupBy("symbol").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"), F.min("content").alias("a"), F.max("content").alias("b")
     )
     shared = runs.join(symbols.where("owner < other").select("symbol", "owner", (F.col("a") != F.col("b")).alias("mixed")), "symbol")
     shared = saved(shared, "shared-symbols")
-    span = ["doc_id", "first", "last"]
+    span = [*TEXT_KEY, "first", "last"]
     whole = shared.where("not mixed and doc_id > owner").select(*span)
     # The first document with some content speaks for all others that have it.
     mixed = shared.where("mixed").drop("owner")
     owners = mixed.groupBy("symbol", "content").agg(F.min("doc_id").alias("owner"))
     mixed = saved(mixed.join(owners, ["symbol", "content"]).select(*span, "owner"), "mixed-symbols")
     whole = whole.unionByName(mixed.where("doc_id > owner").select(*span))
-    wanted = mixed.where("doc_id = owner").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = docs.join(wanted, "doc_id").mapInArrow(_windows(window), "doc_id long, at int, digest_a long, digest_b long")
+    wanted = mixed.where("doc_id = owner").groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    windows = docs.join(wanted, TEXT_KEY).mapInArrow(_windows(window), "doc_id long, version long, at int, digest_a long, digest_b long")
     windows = saved(windows, "windows")
     digest = ["digest_a", "digest_b"]
     owners = windows.groupBy(*digest).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where("owner < other").drop("other")
-    single = windows.join(owners, digest).where("doc_id > owner").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    single = windows.join(owners, digest).where("doc_id > owner").select(*TEXT_KEY, F.col("at").alias("first"), F.col("at").alias("last"))
     return whole.unionByName(single)
 
 
@@ -242,9 +245,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     joined by single spaces. Missing text has no words. Rows without doc_id
     keep all their words; rows that share a doc_id count as one document.
     """
-    packed = docs.select("doc_id", _packed(F.col("text")).alias("text"))
+    packed = docs.select("doc_id", text_version(), _packed(F.col("text")).alias("text"))
     spans = repeated_windows(packed.where(F.col("doc_id").isNotNull()), window)
-    repeats = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
+    repeats = spans.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, text: string>")
     def shortened(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -256,5 +259,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         columns = zip(*rows) if rows else [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["n_words", "n_removed", "text"])
 
-    joined = packed.join(repeats, "doc_id", "left")
+    joined = packed.join(repeats, TEXT_KEY, "left")
     return joined.select("doc_id", shortened("text", "repeats").alias("kept")).select("doc_id", "kept.*")

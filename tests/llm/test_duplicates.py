@@ -87,6 +87,13 @@ def test_repeated_passages(documents):
     assert found[3][1] == 220 and found[8][1] == 70 and found[10][1] == 75
 
 
+def test_passages_of_texts_that_share_an_id(documents):
+    passage, other = prose(2, 70), prose(3, 90)
+    rows = [(1, passage), (2, f"{prose(4, 60)} {passage}"), (2, other), (2, "short")]
+    found = sorted((r.doc_id, r.n_removed, r.text) for r in repeats.remove_repeats(documents(rows)).collect())
+    assert found == sorted([(1, 0, passage), (2, 70, prose(4, 60)), (2, 0, other), (2, 0, "short")])
+
+
 def test_symbols_depend_on_their_window_only():
     pick = np.random.default_rng(1)
     for words in (2, 30, 10_000):
