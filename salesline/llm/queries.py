@@ -1,7 +1,8 @@
 """The corpus operators with production settings, each over a folder of tables.
 
-Every function takes a session and the folder that holds documents.parquet
-(and labels.parquet, where labels are learned) and returns one table.
+Every function takes a session and the folder that holds documents.parquet,
+labels.parquet where labels are learned, or embeddings.parquet, and returns
+one table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesline.llm import language_id, line_chunks, mixing, piece_codec, repeats, simhash, sketches, token_lengths, toxicity
 from salesline.llm.exact_dedup import deduplicate_exact
+from salesline.llm.sliced_search import search_exact
 from salesline.llm.tables import held_out, read_table
 
 
@@ -68,3 +70,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("repeats")
+
+
+def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best matches of every twentieth embedding among all embeddings."""
+    return search_exact(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
