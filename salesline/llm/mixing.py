@@ -79,29 +79,55 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return done
 
 
+def _number(doc_id: str | Column) -> Column:
+    """The fixed pseudo-random number of a document."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - HASH_BITS)
+
+
+def _repeats(number: Column) -> Column:
+    """How often a mix takes a document, from its number and its source's plan."""
+    return (F.col("whole") + (number < F.col("threshold")).cast("int")).cast("int")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _number("doc_id").alias("hash")), "sizes")
+
+
+def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, share: float = 1.0) -> DataFrame:
+    """One row for each source: planned_source, source_size, target, whole and threshold.
+
+    All documents of a source are taken `whole` times, and those whose number
+    is below `threshold` once more.
+    """
+    targets = source_targets(sizes, weights, most, share)
+    ranks = targets.select("rank", F.col("source").alias("planned_source"))
+    ranked = sizes.join(ranks, F.col("source").eqNullSafe(F.col("planned_source"))).select("rank", "hash", "size")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = targets.join(_thresholds(ranked, targets), "rank", "left").withColumn("whole", whole)
+    return saved(plan.select(F.col("source").alias("planned_source"), "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")), "source-plan")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, share: float = 1.0) -> DataFrame:
     """How often each document goes into a mix with the given source weights.
 
     One row per input row: doc_id, size (words), source_size, target, taken
     (words that the mix takes, repeats counted) and repeats. Missing text has
-    no words; a missing source is a source of its own. Rows with equal doc_id
-    are taken alike.
+    no words; a missing source is a source of its own. Rows with equal source
+    and doc_id are taken alike.
     """
-    number = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
-    rows = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), number.alias("hash")), "sizes")
-    targets = source_targets(rows, weights, most, share)
-    ranked = rows.withColumn("known", F.col("source").isNotNull()).withColumn("source", F.coalesce("source", F.lit("")))
-    names = targets.select("rank", "source_size", "target", F.col("source").isNotNull().alias("known"), F.coalesce("source", F.lit("")).alias("source"))
-    ranked = ranked.join(names, ["known", "source"])
-    limits = _thresholds(ranked.select("rank", "hash", "size"), targets)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    repeats = (whole + (F.col("hash") < F.coalesce("threshold", F.lit(0))).cast("int")).cast("int")
-    mixed = ranked.join(limits, "rank", "left").withColumn("repeats", repeats)
+    rows = _sizes(docs)
+    mixed = rows.join(plan_sources(rows, weights, most, share), F.col("source").eqNullSafe(F.col("planned_source")))
+    mixed = mixed.withColumn("repeats", _repeats(F.col("hash")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats")
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, share: float = 1.0) -> DataFrame:
-    """The rows of `docs` as often as the mix takes them, with all their columns."""
-    plan = mix_sources(docs, weights, most, share).where("repeats > 0").select("doc_id", "repeats").groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["doc_id"])).drop(plan["doc_id"])
-    return rows.withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_repeats"))).drop("_repeats", "_repeat")
+    """The rows of `docs` as often as the mix takes them, with all their columns.
+
+    Only the plan of each source is joined to the documents, so their texts
+    are not moved. Missing values and repeated rows count as in `mix_sources`.
+    """
+    plan = plan_sources(_sizes(docs), weights, most, share)
+    rows = docs.select(F.struct("*").alias("doc"))
+    taken = rows.join(plan, F.col("doc.source").eqNullSafe(F.col("planned_source"))).withColumn("repeats", _repeats(_number("doc.doc_id")))
+    return taken.where("repeats > 0").select("doc", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc.*")

@@ -27,8 +27,12 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 400_000
+# Memory for words that were encoded before: bytes in all, for a character and for each word besides.
+REMEMBERED_BYTES = 96_000_000
+CHAR_BYTES, WORD_BYTES = 8, 200
+# Characters that are encoded together, and pieces that leave a task together.
 CHARS_AT_ONCE = 1_000_000
+PIECES_AT_ONCE = 1_000_000
 END = object()
 
 
@@ -82,6 +86,7 @@ class Codec:
         spec.name, spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces = "identity", False, False, False
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and the source byte from which each of its bytes comes (and the end)."""
@@ -119,8 +124,9 @@ class Codec:
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(words)
+        if self.known_bytes + _memory(new) > REMEMBERED_BYTES:
+            self.known, self.known_bytes, new = {}, 0, list(words)
+        self.known_bytes += _memory(new)
         self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.pieces.encode(new, num_threads=1)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,6 +158,10 @@ class Codec:
         return self.library.decode(ids.tolist())
 
 
+def _memory(words: list[str]) -> int:
+    return CHAR_BYTES * sum(map(len, words)) + WORD_BYTES * len(words)
+
+
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> Codec:
     return Codec(model)
@@ -163,22 +173,35 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_column(text: Column, model: bytes) -> Column:
-    """ids, starts and ends (source bytes covered by each piece) of a text column; missing text counts as empty."""
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
 
-    @F.arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        rows = list(codec.encode(t.as_py() for t in texts))
-        offsets = np.concatenate(([0], np.cumsum([len(ids) for ids, _ in rows]))).astype(np.int32)
 
-        def lists(parts: list[np.ndarray]) -> pa.Array:
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32)))
+def encode_documents(docs: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
+    """The `keep` columns of `docs`, and ids, starts and ends: the pieces of its text and the source bytes each covers.
 
-        columns = [lists([ids for ids, _ in rows]), lists([at[:-1] for _, at in rows]), lists([at[1:] for _, at in rows])]
-        return pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
+    Missing text counts as empty, and every row is encoded, repeated ones too.
+    Rows leave each task in parts of bounded size.
+    """
+    rows = docs.select(*keep, F.col("text").alias("text_to_encode"))
 
-    return pieces(text)
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
+        for batch in batches:
+            first, part, size = 0, [], 0
+            for k, (ids, at) in enumerate(codec.encode(t.as_py() for t in batch["text_to_encode"])):
+                part.append((ids.astype(np.int32), at.astype(np.int32)))
+                size += len(ids)
+                if size > PIECES_AT_ONCE or k == len(batch) - 1:
+                    kept = [batch[c].slice(first, len(part)) for c in keep]
+                    pieces = [_lists([ids for ids, _ in part]), _lists([at[:-1] for _, at in part]), _lists([at[1:] for _, at in part])]
+                    yield pa.RecordBatch.from_arrays([*kept, *pieces], [*keep, "ids", "starts", "ends"])
+                    first, part, size = k + 1, [], 0
+
+    pieces = ", ".join(f"{c} array<int>" for c in ("ids", "starts", "ends"))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text_to_encode").schema)
+    return rows.mapInArrow(coded, f"{kept}, {pieces}")
 
 
 def decode_column(ids: Column, model: bytes) -> Column:

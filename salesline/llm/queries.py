@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.llm import language_id, line_chunks, mixing, piece_codec, repeats, simhash, sketches, token_lengths, toxicity
+from salesline.llm import language_id, line_chunks, mixing, piece_codec, repeats, simhash, token_lengths, toxicity
 from salesline.llm.exact_dedup import deduplicate_exact
 from salesline.llm.sliced_search import search_exact
 from salesline.llm.tables import held_out, read_table
@@ -39,11 +39,6 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_chunks.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
 
 
-def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch of every document, and its likeness to an edited copy and to the next document."""
-    return sketches.sketch_documents(read_table(spark, data_dir, "documents"))
-
-
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, and which row stays."""
     return deduplicate_exact(read_table(spark, data_dir, "documents"))

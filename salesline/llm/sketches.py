@@ -11,14 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesline.functions.barrier import project_once
 from salesline.llm.tables import WORD_BREAK
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
-# Neighbouring documents are brought together in ranges of about so many rows.
-RANGE_ROWS = 2_000
-MOST_RANGES = 20_000
 _HASHES = float(2**64)
 
 
@@ -68,64 +64,34 @@ def fingerprint(a: Column) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
-def _with_next(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text) with the text of the next document by doc_id; the first follows the last.
+def sketch_neighbours(docs: DataFrame, size: int = SKETCH_SIZE, carry: dict[str, Column] | None = None) -> DataFrame:
+    """Sketch every document and another version of it, and compare it with that version and with the next document.
 
-    Ids are cut into ranges of similar size. The first document of each range
-    is also sent to the range before it, so that no range needs another one.
+    `docs` has doc_id, text, other_text (the other version), series and place:
+    documents of a series are neighbours in the order of place and doc_id. Rows
+    with a place above 0 close their series: they are compared with, but have
+    their own result elsewhere. Returns doc_id, n_chars, fingerprint,
+    other_fingerprint, near_other and near_next (estimated resemblance) and
+    shingles (estimated number of different ones). Missing texts count as
+    empty, and a document without a neighbour is compared with itself. `carry`
+    names further columns to compute from each row of `docs`.
     """
-    rows = docs.count()
-    ranges = max(1, min(MOST_RANGES, rows // RANGE_ROWS))
-    cuts = F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 10 * ranges + 100)
-    firsts = sorted({*(docs.agg(cuts).first()[0] or [0]), docs.agg(F.min("doc_id")).first()[0] or 0})
-    bounds = F.array(*[F.lit(int(c)) for c in firsts])
-    steps = F.sequence(F.lit(1), F.lit(len(firsts).bit_length()))
-
-    def halve(state: Column, _: Column) -> Column:
-        middle = F.floor((state.low + state.high) / 2).cast("int")
-        below = F.get(bounds, middle) <= F.col("doc_id")
-        return F.struct(F.when(below, middle).otherwise(state.low).alias("low"), F.when(below, state.high).otherwise(middle).alias("high"))
-
-    search = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.lit(len(firsts)).alias("high")), halve, lambda s: s.low)
-    placed = project_once(docs, {"doc_id": F.col("doc_id"), "text": F.col("text"), "range": F.coalesce(search, F.lit(0))})
-    before = F.pmod(F.col("range") - 1, F.lit(len(firsts)))
-    own = F.struct(F.col("range").alias("range"), F.lit(0).alias("turn"))
-    opens = F.get(bounds, F.col("range")) == F.col("doc_id")
-    # In the last range, the first document of all comes after every other.
-    places = F.when(opens, F.array(own, F.struct(before.alias("range"), F.lit(1).alias("turn")))).otherwise(F.array(own))
-    spread = placed.select("doc_id", "text", F.inline(places))
-    order = Window.partitionBy("range").orderBy("turn", "doc_id")
-    return spread.withColumn("next_text", F.lead("text").over(order))
-
-
-def sketch_documents(docs: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
-    """Sketch every document and an edited copy of it, and compare them.
-
-    The edited copy has the second half of its characters replaced by the
-    beginning of the next document's text, in order of doc_id. Returns doc_id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next (estimated resemblance to the edited copy and to the next
-    document), and shingles (estimated number of different ones). Missing text
-    counts as empty. Equal ids follow each other in any order.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cut = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring(F.coalesce("next_text", "text"), F.lit(1), cut))
-    pairs = _with_next(texts)
-    # The keys stay outside the generators, so the rows keep their partitioning and order for the second window.
-    keys = ["doc_id", "range", "turn"]
+    # The keys stay outside the generators, so the rows keep their partitioning and order for the window.
+    keys = ["doc_id", "series", "place"]
     one = lambda **columns: F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
-    rows = pairs.select(*keys, one(n_chars=F.length("text").cast("long"), own=sketch(F.col("text"), size), edited=edited))
-    rows = rows.select(*keys, "n_chars", "own", one(edited_sha256=F.sha2(F.col("edited").cast("binary"), 256), changed=sketch(F.col("edited"), size)))
-    following = F.coalesce(F.lead("own").over(Window.partitionBy("range").orderBy("turn", "doc_id")), F.col("own"))
-    rows = rows.withColumn("following", following).where("turn = 0")
+    text, other = (F.coalesce(c, F.lit("")) for c in ("text", "other_text"))
+    rows = docs.select(*keys, "other_text", one(n_chars=F.length(text).cast("long"), own=sketch(text, size)))
+    carry = carry or {}
+    rows = rows.select(*keys, "n_chars", "own", one(other=sketch(other, size), **carry))
+    following = F.coalesce(F.lead("own").over(Window.partitionBy("series").orderBy("place", "doc_id")), F.col("own"))
+    rows = rows.withColumn("following", following).where("place = 0")
     return rows.select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        resemblance(F.col("own"), F.col("changed"), size).alias("near_edited"),
+        fingerprint(F.col("other")).alias("other_fingerprint"),
+        resemblance(F.col("own"), F.col("other"), size).alias("near_other"),
         resemblance(F.col("own"), F.col("following"), size).alias("near_next"),
         distinct_shingles(F.col("own"), size).alias("shingles"),
+        *carry,
     )

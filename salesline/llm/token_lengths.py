@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from salesline.llm.tables import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that the pattern splits on, and runs of it that are too long for the pattern's own matching.
+WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+LONG_GAP = re.compile(f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{100000,}}")
 # Lengths that are summed together before the sums are put in order.
 BLOCK = 1024
 
@@ -36,19 +40,37 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def count_tokens(text: str, encoding: tiktoken.Encoding) -> int:
+    """Number of tokens of one text.
+
+    A run of white space is one piece, but for its last character if a word
+    follows. Very long runs are cut out as that piece, as the pattern fails on
+    them.
+    """
+    total = start = 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : gap.start()])) + len(encoding._encode_single_piece(text[gap.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Number of tokens of a text column; missing text has none."""
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks)
-        return pa.array([len(encoding.encode_ordinary(t.as_py())) if t.is_valid else 0 for t in texts], pa.int64())
+        return pa.array([count_tokens(t.as_py(), encoding) if t.is_valid else 0 for t in texts], pa.int64())
 
     return tokens(text)
 
 
 def length_histogram(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """(n_tokens, documents) for every length that occurs."""
+    """(n_tokens, documents) for every length that occurs.
+
+    Missing and empty texts have no tokens, and repeated rows all count.
+    """
     lengths = docs.select(token_count(F.col("text"), ranks).alias("n_tokens"))
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
 

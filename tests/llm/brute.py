@@ -66,17 +66,6 @@ def without_repeats(rows, window=50):
     return out
 
 
-def with_edits(rows):
-    """{doc_id: (n_chars, edited text)}: the second half replaced by the start of the next document."""
-    rows = sorted(rows)
-    out = {}
-    for k, (i, text) in enumerate(rows):
-        text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
-        cut = len(text) // 2
-        out[i] = (len(text), text[: len(text) - cut] + following[:cut])
-    return out
-
-
 def shingles(text, size=5):
     w = words(text)
     return {tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()

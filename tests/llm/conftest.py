@@ -9,7 +9,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).parent))
 
-from salesline.llm.tables import share_package  # noqa: E402
+from salesline.llm.tables import share_package
 
 
 @pytest.fixture(scope="session")

@@ -57,7 +57,7 @@ def test_toxicity_learns_inflected_words_from_labels(spark, documents):
     assert len(found) == 402 and len(wrong) <= 4
 
 
-def test_encoding_equals_the_library(documents):
+def test_encoding_equals_the_library(documents, monkeypatch):
     model = piece_codec.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rows = odd_texts() + [(30, "  two  spaces "), (31, "<s> a </s> <unk>\0"), (32, "▁a▁ b"), (33, "　①ﬁ́")]
@@ -66,7 +66,9 @@ def test_encoding_equals_the_library(documents):
         ids = library.encode(texts[r.doc_id] or "", add_bos=True, add_eos=True)
         assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest() and r.n_tokens == len(ids)
         assert r.decoded_sha256 == brute.sha(library.decode(ids)) and r.covered_bytes == len((texts[r.doc_id] or "").encode())
-    coded = documents(rows).select("doc_id", piece_codec.encode_column(F.col("text"), model).alias("p")).select("doc_id", "p.*")
+    monkeypatch.setattr(piece_codec, "PIECES_AT_ONCE", 500)
+    coded = piece_codec.encode_documents(documents(rows), model, ("doc_id",))
+    assert coded.count() == len(rows) and piece_codec.encode_documents(documents([]), model).count() == 0
     for r in coded.withColumn("text", piece_codec.decode_column(F.col("ids"), model)).collect():
         data = (texts[r.doc_id] or "").encode()
         assert b"".join(data[a:b] for a, b in zip(r.starts, r.ends)) == data
@@ -88,19 +90,24 @@ def test_compiled_character_map():
         assert (np.diff(at) >= 0).all() and at[-1] <= len(text.encode())
 
 
-def test_sketches_and_edits(documents):
-    rows = [r for r in odd_texts() if r[0] != 16]
-    edits, order = brute.with_edits(rows), sorted(i for i, _ in rows)
-    texts = dict(rows)
-    found = {r.doc_id: r for r in sketches.sketch_documents(documents(rows)).collect()}
-    for k, i in enumerate(order):
-        r, following = found[i], order[(k + 1) % len(order)]
-        assert (r.n_chars, r.edited_sha256) == (edits[i][0], brute.sha(edits[i][1]))
-        assert r.near_edited == pytest.approx(brute.likeness(texts[i], edits[i][1]), abs=0.15)
-        assert r.near_next == pytest.approx(brute.likeness(texts[i], texts[following]), abs=0.15)
-        assert r.shingles == pytest.approx(len(brute.shingles(texts[i])), rel=0.3)
-    assert found[1].fingerprint == found[3].fingerprint != found[4].fingerprint
-    assert sketches.sketch_documents(documents([])).count() == 0
+def test_sketches_of_versions_and_neighbours(spark):
+    texts = [(i, t or "") for i, t in odd_texts()]
+    changed = {i: f"{t[: len(t) // 2]} {prose(i, 40)}" for i, t in texts}
+    rows = [(i, t, changed[i], i % 3, 0) for i, t in texts] + [(1, texts[0][1], "", 0, 1), (20, None, None, 7, 0), (20, None, None, 7, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other_text string, series int, place int").withColumn("own", F.lit("x"))
+    found = sketches.sketch_neighbours(docs).collect()
+    assert len(found) == len(rows) - 1
+    by_id, known = {r.doc_id: r for r in found}, dict(texts)
+    for i, text in texts:
+        following = i + 3 if i + 3 in known else 1 if i % 3 == 0 else i
+        r = by_id[i]
+        assert r.n_chars == len(text)
+        assert r.near_other == pytest.approx(brute.likeness(text, changed[i]), abs=0.15)
+        assert r.near_next == pytest.approx(brute.likeness(text, known[following]), abs=0.15)
+        assert r.shingles == pytest.approx(len(brute.shingles(text)), rel=0.3)
+    assert by_id[1].fingerprint == by_id[3].fingerprint != by_id[4].fingerprint
+    assert (by_id[20].n_chars, by_id[20].near_other, by_id[20].near_next) == (0, 1, 1)
+    assert sketches.sketch_neighbours(docs.limit(0)).count() == 0
 
 
 def test_merged_sketches_and_containment(documents):
@@ -125,6 +132,29 @@ def test_context_limits(documents):
     assert middle == sorted(lengths)[(len(lengths) + 1) // 2 - 1]
 
 
+def test_tokens_of_long_white_space(documents):
+    ranks = token_lengths.read_ranks()
+    encoding = token_lengths._encoding(ranks)
+    for text in ("a" + " " * 150_000 + "b c", " \n" * 60_000 + "x", "a b" + "\t" * 120_000, " " * 100_000, "a" + "\u3000 " * 50_000 + "\n\nend"):
+        assert token_lengths.count_tokens(text, encoding) == len(encoding.encode_ordinary(text))
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (1, "a" + " " * 2_000_000 + "b"), (2, None)]
+    found = token_lengths.length_histogram(documents(rows), ranks).collect()
+    assert sorted((r.n_tokens, r.documents) for r in found) == [(0, 1), (2_000_001, 2)]
+    assert token_lengths.context_limits(token_lengths.length_histogram(documents([]), ranks)).count() == 0
+
+
+def test_mix_of_sources_that_share_ids(spark):
+    # Source a is taken less than once and b three times; every id stands in both.
+    rows = [(i, prose(i, 20), "a") for i in range(400)] + [(i % 40, prose(i, 5), "b") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"_repeat": F.lit(1), "repeats": F.lit("x"), "threshold": F.lit(2)})
+    targets, taken = brute.mix_targets({"a": 8_000, "b": 200}, (1, 20)), defaultdict(int)
+    mixed = mixing.take_mix(docs, (1, 20))
+    assert mixed.columns == docs.columns
+    for r in mixed.collect():
+        taken[r.source] += len(brute.words(r.text))
+    assert all(abs(taken[s] - targets[s]) <= 20 for s in targets)
+
+
 def test_source_mix(spark):
     pick = random.Random(5)
     rows = [(i, prose(i, pick.randrange(1, 30)), pick.choice(["a", "b", "ü", "z", None, ""])) for i in range(1500)]
