@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept and writes its own
 result to the shared work folder. Toxic documents go first, then exact copies,
-then near copies; what is left is mixed by source and encoded.
+then near copies; what is left is mixed by source and encoded. Missing texts
+count as empty, repeated rows are copies, and an empty table gives an empty
+one.
 """
 
 from __future__ import annotations
@@ -37,8 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, source and the piece ids of each document, with the source bytes that each piece covers."""
-    pieces = piece_codec.encode_column(F.col("text"), piece_codec.read_model())
-    return docs.select("doc_id", "source", pieces.alias("p")).select("doc_id", "source", "p.*")
+    return piece_codec.encode_documents(docs, piece_codec.read_model())
 
 
 STAGES = [
