@@ -14,14 +14,8 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from salesline.session import build_session  # noqa: E402
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01, sf0.1 and odd", 2)
-    return root.rstrip("/")
+from data_folder import data_root
+from salesline.session import build_session
 
 
 @pytest.fixture(scope="session")
