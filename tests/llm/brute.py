@@ -92,3 +92,24 @@ def mix_targets(sizes, weights=(1, 2, 3), most=3):
         left -= sum(target[s] for s in full)
         open_sources -= full
     return target
+
+
+def without_repeated_pairs(rows, least_words):
+    """{doc_id: (lines removed, text)}: lines of every pair that stands in an earlier document or further up."""
+    first, out = {}, {}
+    for i, text in sorted(rows):
+        lines, gone = (text or "").split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            owner, place = first.setdefault(pair, (i, k))
+            if any(pair):
+                gone.update(n for n in (k, k + 1) if owner < i or n > place + 1)
+        blocks = []
+        for n in sorted(gone):
+            if blocks and blocks[-1][-1] == n - 1:
+                blocks[-1].append(n)
+            else:
+                blocks.append([n])
+        short = {n for b in blocks if sum(len(lines[n].split()) for n in b) < least_words for n in b}
+        gone -= short
+        out[i] = (len(gone), "\n".join(line for n, line in enumerate(lines) if n not in gone))
+    return out

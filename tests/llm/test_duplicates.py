@@ -130,15 +130,30 @@ def test_short_blocks_in_other_surroundings(documents, size):
         assert found[i] == (size, "\n".join(sum(around(i), [])))
 
 
+@pytest.mark.parametrize("least_words", [1, 10])
+def test_blocks_of_lines_as_by_comparing_every_pair(documents, least_words):
+    # Made-up lines from a small stock, so that blocks of all lengths repeat, and short ones by chance.
+    pick = random.Random(6)
+    stock = [prose(k, k % 7) for k in range(60)]
+    blocks = [[pick.choice(stock) for _ in range(pick.randrange(2, 30))] for _ in range(12)]
+    rows = []
+    for i in range(150):
+        lines = [pick.choice(stock) if pick.random() < 0.5 else f"own {i} {k}" for k in range(pick.randrange(12))]
+        at = pick.randrange(len(lines) + 1)
+        rows.append((i, "\n".join([*lines[:at], *(pick.choice(blocks) if i % 2 else []), *lines[at:]])))
+    found = {r.doc_id: (r.n_removed, r.text) for r in line_chunks.remove_repeated_chunks(documents(rows), least_words).collect()}
+    assert found == brute.without_repeated_pairs(rows, least_words)
+
+
 def test_blocks_repeated_within_a_document(documents):
     rows = [(1, "a\na\na\na\na"), (2, "b\nc\nd\nb\nc\ne"), (3, "f\ng\nf\ng\nf")]
-    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents(rows)).collect()}
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents(rows), 1).collect()}
     assert found == {1: "a\na", 2: "b\nc\nd\ne", 3: "f\ng"}
 
 
 def test_lines_of_texts_that_share_an_id(documents):
     rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (2, "only\nhere\nd"), (2, "e")]
-    found = sorted((r.doc_id, r.text) for r in line_chunks.remove_repeated_chunks(documents(rows)).collect())
+    found = sorted((r.doc_id, r.text) for r in line_chunks.remove_repeated_chunks(documents(rows), 1).collect())
     assert found == [(1, "a\nb\nc"), (2, ""), (2, "e"), (2, "only\nhere\nd")]
 
 
