@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import training_sample
+from salesline.llm.tables import training_sample, training_texts
 
 UNKNOWN = "und"
 # Documents used for training at most, and the characters read at once.
@@ -153,9 +153,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from at most `rows` documents with a language (`lang`) that are not held out."""
+    """Learn from at most `rows` documents with a language (`lang`) that are not held out, each counted once."""
     sample = training_sample(docs.select("doc_id", F.col("lang").alias("label")), rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label").repartition(8)
+    texts = training_texts(docs, sample).repartition(8)
     counted = texts.mapInArrow(_counted, "x binary, label string").toArrow()
     x = np.array([np.frombuffer(v.as_py(), np.float32) for v in counted["x"]], np.float64).reshape(-1, DIMENSIONS)
     labels = np.array(counted["label"].to_pylist(), object)
@@ -165,6 +165,10 @@ def train_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) for every document."""
+    """doc_id, lang_pred and score (0 to 1) for every document.
+
+    Texts that are missing or have no letter are `und` with score 0, and
+    repeated rows get the same language.
+    """
     found = docs.select("doc_id", model.identify(F.col("text")).alias("found"))
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")

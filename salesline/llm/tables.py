@@ -93,3 +93,9 @@ def training_sample(labelled: DataFrame, rows: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
+
+
+def training_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """text and label of the sampled ids, one text for each, however often `docs` repeats it."""
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

@@ -4,9 +4,11 @@ Words are mapped to a few symbols (insult, threat, target, negation, reported
 speech). Small transducers each track one piece of context within a clause,
 and their composition is one table that labels every hostile word with the
 context in which it was matched: aimed at somebody, plain, reported or
-negated. A document's score is a logistic function of the weights collected
-per context, so a lone hostile word inside a denial or a report counts less
-than an insult thrown at the reader.
+negated. A second reading from the end of the clause finds targets that follow
+the hostile word. A document's score is a logistic function of the weights
+collected per kind of hostile word and context, so a hostile word inside a
+denial or a report counts less than an insult thrown at the reader, and a word
+such as "burn" counts only as a threat to somebody.
 
 The word lists below are a starting point. Hostile words that they lack, in
 any language, are learned from labelled documents, together with the weight
@@ -18,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -27,11 +29,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import training_sample
+from salesline.llm.tables import training_sample, training_texts
 
-# Documents used for training at most, and hostile terms learned from them at most.
+# Documents used for training at most.
 TRAINING_ROWS = 4_000
-LEARNED_TERMS = 4_000
 THRESHOLD = 0.3
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, WORD, END = "insult", "threat", "target", "negation", "report", "word", "end"
@@ -46,10 +47,12 @@ SEEDS = {
     REPORT: "said says wrote called reported quoted allegedly sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 
+HOSTILE = (INSULT, THREAT)
 CONTEXTS = ("plain", "aimed", "negated", "reported")
-FEATURES = len(CONTEXTS) + 1
-# Weights before any label is seen: bias, then one for each context.
-PRIOR = np.array([-3.0, 2.5, 3.0, 0.8, 0.8])
+PLAIN, AIMED, NEGATED, REPORTED = range(len(CONTEXTS))
+FEATURES = len(HOSTILE) * len(CONTEXTS) + 2
+# Weights before any label is seen: bias, insults and threats in each context, and all hostile words together.
+PRIOR = np.array([-3.0, 2.5, 3.0, 0.8, 0.8, 0.8, 3.0, 0.4, 0.4, 0.0])
 NEGATION_REACH = 3
 
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
@@ -77,8 +80,8 @@ def compose() -> dict[tuple[tuple[int, int, int], str], tuple[tuple[int, int, in
         for symbol in (INSULT, THREAT, TARGET, NEGATION, REPORT, WORD, END):
             aimed, negated, reported = state
             context = None
-            if symbol in (INSULT, THREAT):
-                context = 3 if reported else 2 if negated else 1 if aimed else 0
+            if symbol in HOSTILE:
+                context = REPORTED if reported else NEGATED if negated else AIMED if aimed else PLAIN
             table[state, symbol] = ((_aim(aimed, symbol), _negation(negated, symbol), _report(reported, symbol)), context)
     return table
 
@@ -100,26 +103,49 @@ class ToxicityModel:
     )
     weights: np.ndarray = field(default_factory=lambda: PRIOR.copy())
 
-    def features(self, texts: Iterator[str | None]) -> np.ndarray:
-        """Per text: 1, and for each context the logarithm of one plus the weights matched in it."""
-        hostile = {term for term, (symbol, _) in self.lexicon.items() if symbol in (INSULT, THREAT)}
+    def _symbol(self, token: str) -> tuple[str, float]:
+        entry = next((self.lexicon[t] for t in terms_of(token) if t in self.lexicon), None)
+        return entry or (WORD if token.isalpha() else END, 0.0)
+
+    def clause_matches(self, symbols: list[tuple[str, float]]) -> Iterator[tuple[int, float]]:
+        """Feature and weight of each hostile word of a clause, given as symbols with weights."""
+        aimed_from_behind, aim = [], 0
+        for symbol, _ in reversed(symbols):
+            aimed_from_behind.append(aim)
+            aim = _aim(aim, symbol)
+        state = (0, 0, 0)
+        for (symbol, weight), behind in zip(symbols, reversed(aimed_from_behind)):
+            state, context = GRAMMAR[state, symbol]
+            if context is not None:
+                context = AIMED if context == PLAIN and behind else context
+                yield 1 + HOSTILE.index(symbol) * len(CONTEXTS) + context, weight
+
+    def features(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Per text: 1, and the logarithm of one plus the weights matched, for each kind of hostile word and context and for all."""
+        hostile = {term for term, (symbol, _) in self.lexicon.items() if symbol in HOSTILE}
+
+        def is_hostile(word: str) -> bool:
+            return word + " " in hostile or word[:6] in hostile or word[:4] in hostile
+
         out = []
         for text in texts:
+            found = [0.0] * (FEATURES - 1)
             tokens = _TOKEN.findall((text or "").lower())
-            found = [0.0] * len(CONTEXTS)
-            # Most documents have no hostile word and need no grammar.
-            if any(w + " " in hostile or w[:6] in hostile or w[:4] in hostile for w in set(tokens)):
-                state = (0, 0, 0)
-                for token in tokens:
-                    entry = next((self.lexicon[t] for t in terms_of(token) if t in self.lexicon), None)
-                    symbol, weight = entry or (WORD if token.isalpha() else END, 0.0)
-                    state, context = GRAMMAR[state, symbol]
-                    if context is not None:
-                        found[context] += weight
-            out.append([1.0, *map(math.log1p, found)])
+            # Most documents, and most clauses of the others, have no hostile word and need no grammar.
+            if suspects := {w for w in set(tokens) if is_hostile(w)}:
+                clause: list[str] = []
+                for token in [*tokens, "."]:
+                    if token.isalpha():
+                        clause.append(token)
+                        continue
+                    if not suspects.isdisjoint(clause):
+                        for feature, weight in self.clause_matches([self._symbol(t) for t in clause]):
+                            found[feature] += weight
+                    clause = []
+            out.append([1.0, *map(math.log1p, found[1:]), math.log1p(sum(found))])
         return np.array(out, dtype=np.float64).reshape(-1, FEATURES)
 
-    def scores(self, texts: Iterator[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
     def score(self, text: Column) -> Column:
@@ -171,18 +197,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """Learn hostile terms and context weights from labelled documents.
 
     `labels` has doc_id and toxic (0 or 1). Held-out documents are never used,
-    and `rows` bounds the training sample. Without labels the seed vocabulary
-    and the prior weights stand.
+    and `rows` bounds the training sample, of which each document counts once.
+    Without labels the seed vocabulary and the prior weights stand.
     """
     sample = training_sample(labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("label")), rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-    # The sample is bounded, and one task sees all of its copies.
+    texts = training_texts(docs, sample)
+    # The sample is bounded, and one task sees all of it.
     hostile = (
         texts.repartition(1)
         .mapInArrow(_terms, "term string, toxic long, clean long")
         .where((F.col("toxic") >= 3) & (F.col("toxic") >= 20 * F.col("clean")))
         .orderBy(F.desc("toxic"), "term")
-        .limit(LEARNED_TERMS)
         .collect()
     )
     model = ToxicityModel()
@@ -201,6 +226,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, score and predicted (1 from a score of 0.3) for every document."""
+    """doc_id, score and predicted (1 from a score of 0.3) for every document.
+
+    Missing text scores like an empty one, and repeated rows score alike.
+    """
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

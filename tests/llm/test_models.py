@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 from collections import defaultdict
 
 import brute
@@ -48,6 +49,34 @@ def test_toxicity_contexts():
     assert aimed > plain > negated > clean and plain > reported > clean and clean == none
 
 
+def test_toxicity_tells_clauses_with_the_same_words_apart():
+    # Made-up sentences; each pair has the same words.
+    model = toxicity.ToxicityModel()
+    pairs = [
+        ("Burn you, I will.", "I will burn. You?"),
+        ("The idiot is you.", "You. The idiot is."),
+        ("I will kill you.", "Kill, I will. You."),
+        ("You idiot, he said.", "He said you idiot."),
+        ("You are an idiot, not me.", "You are not an idiot, me."),
+    ]
+    for hostile, harmless in pairs:
+        assert model.scores([hostile])[0] > model.scores([harmless])[0], hostile
+
+
+def test_toxicity_learns_how_much_a_clause_matters(spark, documents):
+    # Made-up rows: the same insults are toxic when aimed at the reader, and harmless in reports and denials.
+    pick = random.Random(8)
+    frames = [("you are a {} and {}", 1), ("what a {} you are", 1), ("she wrote {} and {} there", 0), ("nobody is a {} here", 0)]
+    rows, toxic = [], {}
+    for i in range(800):
+        frame, toxic[i] = frames[pick.randrange(4)]
+        rows.append((i, f"{prose(i, 20)}. {frame.format(pick.choice(['moron', 'loser', 'clown']), 'stupid')}. {prose(i + 900, 20)}"))
+    model = toxicity.train_toxicity(documents(rows), spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int"))
+    rest = [(i, t) for i, t in rows if zlib.crc32(str(i).encode()) % 4 == 2]
+    right = sum((score >= toxicity.THRESHOLD) == toxic[i] for (i, _), score in zip(rest, model.scores(t for _, t in rest)))
+    assert len(rest) > 100 and right >= 0.98 * len(rest)
+
+
 def test_toxicity_learns_inflected_words_from_labels(spark, documents):
     rows = [(i, prose(i, 60) + (f" blorkin{i % 7} {prose(i + 999, 5)} blorkat{i % 5}" if i % 4 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(7, None), (None, 1)], "doc_id long, toxic int")
