@@ -21,21 +21,22 @@ def row_net_revenue(
 ) -> Column:
     """quantity * unit_price * (1 - discount), rounded to 9 then 2 places.
 
-    quantity (19,0) times price (18,9) is exact at (38,9). Multiplying that by
-    `1 - discount` would need more than 38 digits, so its whole part and its
-    fraction are multiplied apart: the first product has nine places, and only
-    the second is rounded. A result that does not fit the fact's decimal(20,2)
-    stops the job with an error that names the order.
+    quantity (19,0) times price (18,9) is exact at (38,9). A product below
+    10^18 fits (27,9) and is multiplied by `1 - discount` at once. A larger
+    one would need more than 38 digits, so only then its whole part and its
+    fraction are multiplied apart. A result that does not fit the fact's
+    decimal(20,2) stops the job with an error that names the order.
     """
     gross = col(quantity).cast("decimal(19,0)") * col(unit_price)
     factor = (F.lit(1) - col(discount)).cast("decimal(10,9)")
+    usual = F.round(F.round(gross.try_cast("decimal(27,9)") * factor, 9), 2).try_cast(ROW_REVENUE)
     fraction = gross % F.lit(1).cast("decimal(1,0)")
     whole = ((gross - fraction).try_cast("decimal(27,0)") * factor).try_cast("decimal(30,9)")
-    net = F.round(whole + F.round(fraction * factor, 9), 2).try_cast(ROW_REVENUE)
+    large = F.round(whole + F.round(fraction * factor, 9), 2).try_cast(ROW_REVENUE)
     name = F.lit("") if order is None else F.coalesce(col(order), F.lit(""))
     too_large = F.raise_error(F.concat(F.lit("net revenue does not fit decimal(20,2), order "), name)).cast(ROW_REVENUE)
-    known = gross.isNotNull() & factor.isNotNull()
-    return F.when(factor == 0, F.lit(0).cast(ROW_REVENUE)).when(known & net.isNull(), too_large).otherwise(net).cast(ROW_REVENUE)
+    nothing = F.when(factor == 0, F.lit(0).cast(ROW_REVENUE))
+    return F.coalesce(usual, F.when(gross.isNotNull() & factor.isNotNull(), F.coalesce(nothing, large, too_large)))
 
 
 def _floor_div(num: Column, den: Column) -> Column:

@@ -23,22 +23,29 @@ class MetricGateError(RuntimeError):
 
 @dataclass(frozen=True)
 class FactExpectations:
-    """Expected sizes of a fact build; the defaults are the original case's."""
+    """Expected sizes of a fact build; a caller gives all of them or none."""
 
-    clean_rows: int = 4998
-    eligible_rows: int = 4895
-    months: int = 6
+    clean_rows: int
+    eligible_rows: int
+    months: int
 
 
 @dataclass(frozen=True)
 class ScorecardExpectations:
-    raw_rows: int = 5000
-    exact_duplicate_rows: int = 1
-    clean_rows: int = 4998
-    revenue_eligible_rows: int = 4895
+    """Expected volumes of raw table and fact; a caller gives all of them or none."""
 
+    raw_rows: int
+    exact_duplicate_rows: int
+    clean_rows: int
+    revenue_eligible_rows: int
 
-def fact_metrics(fact: DataFrame, expected: FactExpectations = FactExpectations()) -> DataFrame:
+
+# The first export of the feed, against which a build is measured unless the caller expects other sizes.
+FIRST_EXPORT_FACT = FactExpectations(clean_rows=4998, eligible_rows=4895, months=6)
+FIRST_EXPORT = ScorecardExpectations(raw_rows=5000, exact_duplicate_rows=1, clean_rows=4998, revenue_eligible_rows=4895)
+
+
+def fact_metrics(fact: DataFrame, expected: FactExpectations = FIRST_EXPORT_FACT) -> DataFrame:
     """One row: clean rows, eligible rows, distinct months and `passed`."""
     m = fact.agg(
         F.count("*").alias("clean_rows"),
@@ -120,7 +127,7 @@ def _text(c: Column) -> Column:
 
 
 def scorecard(
-    raw: DataFrame, fact: DataFrame, expected: ScorecardExpectations = ScorecardExpectations()
+    raw: DataFrame, fact: DataFrame, expected: ScorecardExpectations = FIRST_EXPORT
 ) -> DataFrame:
     """Six ordered PASS/FAIL checks; values are decimal integer text.
 

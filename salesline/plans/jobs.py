@@ -10,12 +10,13 @@ restarted from the top without writing anything twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.operators import analysis, checks, clean, marts, profile, repair, reports
-from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, STAGING_COLUMNS, STAGING_TABLE
+from salesline.operators import analysis, checks, clean, marts, order_ledger, profile, repair, reports
+from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, OPTIONAL_COLUMNS, STAGING_COLUMNS, STAGING_TABLE
 from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
 from salesline.sources.tables import TableStore, columns_tag, publish_by_name
@@ -69,6 +70,8 @@ def _gate_metrics(spark: SparkSession, path: str, schema) -> dict:
     """Fact and reject counts and fact quality counts, read from the written files."""
     written = spark.read.schema(schema).parquet(path)
     c = F.col
+    # Each is NULL unless its column is; the first that is not decides.
+    missing = [F.when(c(name).isNull(), F.lit(False)) for name in FACT_COLUMNS if name not in OPTIONAL_COLUMNS]
     row = written.agg(
         F.count_if(c(clean.KIND) == clean.FACT_KIND).alias("clean_rows"),
         F.count_if(c(clean.KIND) == clean.REJECT_KIND).alias("rejected_rows"),
@@ -76,10 +79,7 @@ def _gate_metrics(spark: SparkSession, path: str, schema) -> dict:
         F.count_distinct(F.when(c(clean.KIND) == clean.FACT_KIND, F.date_format("order_date", "yyyy-MM"))).alias(
             "total_months"
         ),
-        F.count_if(
-            (c(clean.KIND) == clean.FACT_KIND)
-            & (c("order_id").isNull() | c("order_date").isNull() | c("net_revenue").isNull())
-        ).alias("required_nulls"),
+        F.count_if((c(clean.KIND) == clean.FACT_KIND) & ~F.coalesce(*missing, F.lit(True))).alias("required_nulls"),
     ).first()
     return row.asDict()
 
@@ -218,6 +218,50 @@ def refresh_aggregate_marts(run: Run, fact: DataFrame) -> DataFrame:
     return run.store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _enter(run: Run, ledger: str, lines: DataFrame, stage: str, mode: str) -> None:
+    """Store lines of a ledger in parts, so that later reads can leave most of them out."""
+    version = run.version(f"{ledger}-{stage}")
+    if not run.store.has_version(ledger, version):
+        path = run.store.write_files(ledger, lines.repartition(order_ledger.PART, "order_id"), partition_by=(order_ledger.PART,))
+        # A partitioned write of no lines leaves no file that a reader could take the columns from.
+        if run.store.spark.read.schema(lines.schema).parquet(path).isEmpty():
+            path = run.store.write_files(ledger, lines.limit(0))
+        run.store.commit(ledger, path, mode=mode, version=version)
+
+
+def open_ledgers(run: Run, fact: DataFrame) -> None:
+    """Build all marts by way of their ledgers, which later keep them current."""
+    for ledger in order_ledger.LEDGER_KEYS:
+        _enter(run, ledger, order_ledger.ledger_lines(fact, ledger), "opening", "overwrite")
+    for mart, (ledger, _) in order_ledger.MART_LEDGERS.items():
+        run.write(mart, order_ledger.mart_from_ledger(run.store.read(ledger), mart))
+
+
+def update_marts(run: Run, added: DataFrame | None = None, withdrawn: DataFrame | None = None, stage: str = "update") -> None:
+    """Bring the marts up to date with fact rows that were added or withdrawn.
+
+    The changes are entered in the ledgers first; then only groups with a
+    change are added up again, and all other rows of a mart are taken over. A
+    stopped update can be run again under the same run id and stage.
+    """
+    store = run.store
+    for ledger, keys in order_ledger.LEDGER_KEYS.items():
+        changes = [order_ledger.ledger_lines(rows, ledger, sign) for rows, sign in ((added, 1), (withdrawn, -1)) if rows is not None]
+        if not changes:
+            continue
+        _enter(run, ledger, changes[0].unionByName(changes[1]) if len(changes) > 1 else changes[0], stage, "append")
+        entered = next(c for c in store.commits(ledger) if c.version == run.version(f"{ledger}-{stage}"))
+        touched = store.spark.read.parquet(entered.path).select(order_ledger.PART, *keys).distinct()
+        touched = run.write(f"{ledger}_touched", touched, stage=f"{ledger}-{stage}-touched")
+        parts = [r[0] for r in touched.select(order_ledger.PART).distinct().collect()]
+        lines = store.read(ledger).where(F.col(order_ledger.PART).isin(parts)).join(touched.select(*keys), list(keys), "left_semi")
+        orders = run.write(f"{ledger}_balance", order_ledger.balance(lines, ledger), stage=f"{ledger}-{stage}-balance")
+        for mart, (source, _) in order_ledger.MART_LEDGERS.items():
+            if source == ledger and not run.done(mart, f"{mart}-{stage}"):
+                others = store.read(mart).join(touched.select(*keys), list(keys), "left_anti")
+                run.write(mart, others.unionByName(order_ledger.mart_from_ledger(orders, mart)), stage=f"{mart}-{stage}")
+
+
 def stored_marts(run: Run) -> dict[str, DataFrame]:
     return {name: run.store.read(name) for name in MART_TABLES}
 
@@ -250,7 +294,7 @@ def answer_case_questions(run: Run, raw: DataFrame, fact: DataFrame) -> DataFram
     }
     counts = []
     for name, df in answers.items():
-        counts.append((name, run.write(name, df.coalesce(1)).count()))
+        counts.append((name, run.write(name, df).count()))
     return run.store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -273,7 +317,7 @@ def run_final_validation(
     run: Run,
     raw: DataFrame,
     fact: DataFrame,
-    expected: checks.ScorecardExpectations = checks.ScorecardExpectations(),
+    expected: checks.ScorecardExpectations = checks.FIRST_EXPORT,
 ) -> DataFrame:
     """Scorecard row set, plus revenue reconciliation, mart sizes and return recomputation.
 
@@ -292,8 +336,15 @@ def run_final_validation(
 # ---------------------------------------------------------------- uploads
 
 
+# Marks a rewritten staging table that still counts the uploads loaded before as loaded.
+KEEPS_LOADS = "keeps_loads"
+
+
 def _staging_appends(store: TableStore) -> list:
-    return [c for c in store.live_commits(STAGING_TABLE) if c.mode == "append"]
+    """The loads into the staging table since it was last replaced by another one."""
+    commits = store.commits(STAGING_TABLE)
+    start = max((i for i, c in enumerate(commits) if c.mode == "overwrite" and KEEPS_LOADS not in c.tags), default=0)
+    return [c for c in commits[start:] if c.mode == "append"]
 
 
 def _tag(commit, key: str) -> str | None:
@@ -389,6 +440,36 @@ def check_completeness(run: Run, lines: DataFrame, manifest: DataFrame, controls
     return found
 
 
+def withdraw_truncated_uploads(run: Run, lines: DataFrame, manifest: DataFrame, controls: DataFrame) -> DataFrame:
+    """Take the rows of truncated uploads out of staging, fact and marts; return the mart values that change.
+
+    Expects staging with all uploads loaded, the fact and the marts with their
+    ledgers. A row that the staging table also holds from elsewhere stays. The
+    withdrawn uploads are listed in `withdrawn_uploads` and are not loaded
+    again; the complete file, sent anew, is a new upload.
+    """
+    store, spark = run.store, run.store.spark
+    status = upload_checks.upload_completeness(lines, manifest, controls)
+    listed = run.write("withdrawn_uploads", status.where(F.col("upload_status") == "truncated"))
+    before = {mart: run.write(f"{mart}_before", store.read(mart)) for mart in MART_TABLES}
+    loads = [c.path for c in _staging_appends(store)]
+    own = [c.path for c in store.commits(STAGING_TABLE) if c.mode == "overwrite" and KEEPS_LOADS not in c.tags][-1:]
+    base = spark.read.parquet(*own).select(*STAGING_COLUMNS)
+    loaded = spark.read.option("basePath", loads[0].rstrip("/").rsplit("/", 2)[0]).parquet(*loads)
+    withdrawn = loaded.join(listed.select("upload_id"), "upload_id", "left_semi").select(*STAGING_COLUMNS).distinct()
+    withdrawn = run.write("withdrawn_rows", withdrawn)
+    kept = base.unionByName(loaded.join(listed.select("upload_id"), "upload_id", "left_anti").select(*STAGING_COLUMNS))
+    staged = run.write(STAGING_TABLE, kept, stage="staging-kept", tags=[KEEPS_LOADS])
+    # Only rows that may equal a withdrawn one are compared in full.
+    digest = F.xxhash64(*STAGING_COLUMNS)
+    alike = staged.withColumn("digest", digest).join(withdrawn.select(digest.alias("digest")), "digest", "left_semi")
+    gone = run.write("withdrawn_fact_rows", clean.build_fact(withdrawn.subtract(alike.select(*STAGING_COLUMNS))))
+    run.write(FACT_TABLE, store.read(FACT_TABLE).exceptAll(gone), stage="fact-kept", description=FACT_DESCRIPTION, cluster_by=FACT_CLUSTER_KEYS)
+    update_marts(run, withdrawn=gone, stage="withdrawal")
+    changes = [order_ledger.changed_values(before[mart], store.read(mart), mart) for mart in MART_TABLES]
+    return run.write("withdrawal_changes", reduce(DataFrame.unionByName, changes))
+
+
 def staging_table(store: TableStore) -> DataFrame:
     """The staging table: base rows plus every committed upload append, sixteen columns."""
     return store.read(STAGING_TABLE, columns=STAGING_COLUMNS)
@@ -410,7 +491,7 @@ def full_rebuild(
     lines: DataFrame,
     manifest: DataFrame,
     fact_expected: checks.FactExpectations | None = None,
-    score_expected: checks.ScorecardExpectations = checks.ScorecardExpectations(),
+    score_expected: checks.ScorecardExpectations = checks.FIRST_EXPORT,
 ) -> DataFrame:
     """Load new uploads, rebuild fact and marts, answer, review and validate.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesline.functions import parsing
 from salesline.functions.text import clean_lower, clean_text, clean_upper
-from salesline.operators import analysis, approx, checks, clean, marts, profile, reports
+from salesline.operators import analysis, approx, checks, clean, hotspots, marts, profile, reports, similar, versions
 from salesline.plans import jobs
 from salesline.schema import STAGING_TABLE, TEXT_COLUMNS
 from salesline.session import scratch_dir
@@ -289,7 +289,7 @@ def assert_fact_metrics(
     Counts that the caller expects are enforced: an error names each one that
     is missed. Without them `passed` compares with the default counts.
     """
-    metrics = checks.fact_metrics(fact(spark, data_dir), expected or checks.FactExpectations())
+    metrics = checks.fact_metrics(fact(spark, data_dir), expected or checks.FIRST_EXPORT_FACT)
     if expected is not None:
         checks.enforce_fact_metrics(metrics, expected)
     return metrics
@@ -313,7 +313,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_scorecard(
-    spark: SparkSession, data_dir: str, expected: checks.ScorecardExpectations = checks.ScorecardExpectations()
+    spark: SparkSession, data_dir: str, expected: checks.ScorecardExpectations = checks.FIRST_EXPORT
 ) -> DataFrame:
     raw = staging(spark, data_dir)
     return checks.scorecard(raw, clean.build_fact(raw), expected)
@@ -353,12 +353,14 @@ def run_quality_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_quality_review(run, raw, published)
 
 
-def run_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_final_validation(
+    spark: SparkSession, data_dir: str, expected: checks.ScorecardExpectations = checks.FIRST_EXPORT
+) -> DataFrame:
     run = new_run(spark, "validation")
     raw = staging(spark, data_dir)
     published = jobs.build_clean_fact(run, raw)
     jobs.refresh_aggregate_marts(run, published)
-    return jobs.run_final_validation(run, raw, published)
+    return jobs.run_final_validation(run, raw, published, expected)
 
 
 # ------------------------------------------------------------------ uploads
@@ -413,6 +415,16 @@ def verify_upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_completeness(new_run(spark, "completeness"), *_upload_inputs(spark, data_dir), controls)
 
 
+def withdraw_truncated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes truncated uploads out of staging, fact and marts; returns the mart values that change."""
+    lines, manifest = _upload_inputs(spark, data_dir)
+    run = new_run(spark, "withdrawal")
+    jobs.ensure_staging(run, table_path(data_dir, STAGING_TABLE))
+    jobs.ingest_csv_uploads(run, lines, manifest)
+    jobs.open_ledgers(run, jobs.build_clean_fact(run, jobs.staging_table(run.store)))
+    return jobs.withdraw_truncated_uploads(run, lines, manifest, table(spark, data_dir, "upload_controls"))
+
+
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's revenue grew with later uploads."""
     lines, manifest = _upload_inputs(spark, data_dir)
@@ -466,6 +478,40 @@ def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_named_tables(new_run(spark, "named"), staging(spark, data_dir))
 
 
+def near_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of raw rows that differ in one column only."""
+    rows = clean.dedup_exact(staging(spark, data_dir)).withColumn("row", F.monotonically_increasing_id())
+    return similar.near_duplicates(new_run(spark, "near-duplicates").write("numbered_rows", rows))
+
+
+def misspelt_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare values one edit away from a common one, which is probably meant."""
+    return similar.misspelt_values(new_run(spark, "spelling").write("value_rows", similar.value_rows(staging(spark, data_dir))))
+
+
+def reject_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values and combinations of values whose rows fail cleaning far more often than others."""
+    run = new_run(spark, "hotspots")
+    outcomes = run.write("outcome_counts", hotspots.outcome_counts(clean.dedup_exact(staging(spark, data_dir))))
+    return hotspots.reject_hotspots(outcomes, run.write("combination_counts", hotspots.combination_counts(outcomes)))
+
+
+def compare_fact_versions(
+    spark: SparkSession, data_dir: str, current: DataFrame | None = None, proposed: DataFrame | None = None
+) -> DataFrame:
+    """Rows that two versions of the fact hold a different number of times.
+
+    By default the fact is compared with one whose discounts are read with
+    decimal commas.
+    """
+    raw, run = staging(spark, data_dir), new_run(spark, "versions")
+    sides = {
+        "current_fact": clean.build_fact(raw) if current is None else current,
+        "proposed_fact": clean.build_fact(raw, decimal_comma_percent=True) if proposed is None else proposed,
+    }
+    return versions.compare_versions(*[run.write(name, table) for name, table in sides.items()])
+
+
 # ------------------------------------------------------------------ streaming
 
 

@@ -4,6 +4,8 @@ Each file holds one SELECT named for what it computes. A file may start with
 `-- needs: a, b` naming other files it reads as relations, and
 `-- bind: x=y` to read file `y` wherever a dependency asks for `x` (the
 end-to-end run uses it to swap the staging table for staging plus uploads).
+`-- variant: v = file, x=y` adds the relation `v`, which is `file` computed with
+`y` in place of `x`, for statements that compare two versions of a table.
 `compose(name)` turns a file and its dependencies into one statement with a
 WITH clause; the base relations are the input tables, registered as views
 under their own names.
@@ -89,9 +91,14 @@ QUERIES_WITH_SQL = (
     "monthly_revenue_restatement",
     "resent_uploads",
     "verify_upload_completeness",
+    "withdraw_truncated_uploads",
+    "near_duplicate_rows",
+    "misspelt_values",
+    "reject_hotspots",
+    "compare_fact_versions",
 )
 
-_HEADER = re.compile(r"^--\s*(needs|bind):\s*(.*)$")
+_HEADER = re.compile(r"^--\s*(needs|bind|variant):\s*(.*)$")
 
 
 def _files(packages=SQL_PACKAGES) -> dict[str, str]:
@@ -103,27 +110,36 @@ def _files(packages=SQL_PACKAGES) -> dict[str, str]:
     return found
 
 
-def _parse(text: str) -> tuple[list[str], dict[str, str], str]:
+def _pairs(items: list[str]) -> dict[str, str]:
+    return {k.strip(): v.strip() for k, v in (item.split("=") for item in items)}
+
+
+def _parse(text: str) -> tuple[list[str], dict[str, str], dict[str, tuple[str, dict[str, str]]], str]:
+    """What a file needs, its bindings, its variants and its SELECT."""
     needs: list[str] = []
     binds: dict[str, str] = {}
+    variants: dict[str, tuple[str, dict[str, str]]] = {}
     body = []
     for line in text.splitlines():
         m = _HEADER.match(line.strip())
-        if m and m.group(1) == "needs":
-            needs += [n.strip() for n in m.group(2).split(",") if n.strip()]
-        elif m:
-            for pair in m.group(2).split(","):
-                k, v = pair.split("=")
-                binds[k.strip()] = v.strip()
-        else:
+        items = [i for i in m.group(2).split(",") if i.strip()] if m else []
+        if not m:
             body.append(line)
-    return needs, binds, "\n".join(body).strip()
+        elif m.group(1) == "needs":
+            needs += [i.strip() for i in items]
+        elif m.group(1) == "bind":
+            binds |= _pairs(items)
+        else:
+            ((name, source),) = _pairs(items[:1]).items()
+            variants[name] = (source, _pairs(items[1:]))
+    return needs, binds, variants, "\n".join(body).strip()
 
 
-def compose(name: str, files: dict[str, str] | None = None) -> str:
+def compose(name: str, files: dict[str, str] | None = None, bound: dict[str, str] | None = None) -> str:
     """One DuckDB statement for `name`, its dependencies as common table expressions."""
     files = files if files is not None else _files()
-    needs, binds, body = _parse(files[name])
+    needs, binds, variants, body = _parse(files[name])
+    binds = {**binds, **(bound or {})}
     order: list[tuple[str, str]] = []
     seen: set[str] = set()
 
@@ -132,13 +148,14 @@ def compose(name: str, files: dict[str, str] | None = None) -> str:
             return
         seen.add(dep)
         source = binds.get(dep, dep)
-        dep_needs, _, dep_body = _parse(files[source])
+        dep_needs, _, _, dep_body = _parse(files[source])
         for d in dep_needs:
             visit(d)
         order.append((dep, dep_body))
 
     for n in needs:
         visit(n)
+    order += [(variant, compose(source, files, swapped)) for variant, (source, swapped) in variants.items()]
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{b}\n)" for n, b in order)

@@ -38,6 +38,24 @@ def test_gate_failure_keeps_previous_fact(spark):
     assert jobs.build_clean_fact(later, bigger, passing).count() == 3
 
 
+@pytest.mark.parametrize("column", ["region", "returned", "shipping_cost", "recognized_net_revenue"])
+def test_gate_refuses_missing_values_in_any_required_column(spark, monkeypatch, column):
+    whole = clean.classified_output
+    monkeypatch.setattr(clean, "classified_output", lambda rows: whole(rows).withColumn(column, F.lit(None).cast(whole(rows).schema[column].dataType)))
+    with pytest.raises(checks.MetricGateError, match="required_nulls: expected 0, got 2"):
+        jobs.build_clean_fact(new_run(spark), raw_rows(spark, [{}, {"order_id": "SO-2"}]))
+
+
+def test_expected_counts_come_together():
+    with pytest.raises(TypeError):
+        checks.FactExpectations(clean_rows=3)
+
+
+def test_final_validation_takes_expected_values(spark, sf0001):
+    card = queries.run_final_validation(spark, sf0001, checks.ScorecardExpectations(1, 2, 3, 4)).collect()
+    assert [str(r.expected_value) for r in card[:4]] == ["1", "2", "3", "4"]
+
+
 def test_rerun_reuses_committed_output(spark):
     run = new_run(spark)
     raw = raw_rows(spark, [{}, {"order_id": "SO-2"}])
