@@ -9,13 +9,14 @@ restarted from the top without writing anything twice.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.operators import analysis, checks, clean, marts, order_ledger, profile, repair, reports
+from salesline.operators import analysis, checks, clean, marts, modelling, order_ledger, profile, repair, reports
 from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, OPTIONAL_COLUMNS, STAGING_COLUMNS, STAGING_TABLE
 from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
@@ -180,6 +181,24 @@ def conform_spellings(run: Run, fact: DataFrame) -> DataFrame:
     return minor
 
 
+def complete_order_lines(run: Run, fact: DataFrame) -> DataFrame:
+    """Write a copy of the fact with missing buyers, states and sellers filled in; return what was filled."""
+    name = "fact_sales_completed"
+    run.write(name, modelling.complete_lines(fact), tags=[columns_tag([(c, c) for c in FACT_COLUMNS])])
+    return modelling.filled_values(run.store.spark.read.parquet(run.store.describe(name).path))
+
+
+def publish_dimensional_model(run: Run, fact: DataFrame) -> DataFrame:
+    """Write five dimension tables and the fact with their keys; return the dimensions' rows with their number of fact rows."""
+    dimensions = {name: run.write(name, modelling.dimension(fact, name)) for name in modelling.DIMENSIONS}
+    return modelling.dimension_sizes(dimensions, run.write("fact_sales", modelling.keyed_fact(fact, dimensions)))
+
+
+def publish_pseudonymous_fact(run: Run, fact: DataFrame, secret: bytes | None = None) -> DataFrame:
+    """Write the fact for outside analysts. Without a `secret`, a new one is made and forgotten."""
+    return run.write("shared_sales", modelling.pseudonymous(fact, secret or secrets.token_bytes(32)))
+
+
 # ---------------------------------------------------------------- named tables
 
 

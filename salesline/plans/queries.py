@@ -9,14 +9,16 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesline.functions import parsing
 from salesline.functions.text import clean_lower, clean_text, clean_upper
-from salesline.operators import analysis, approx, checks, clean, hotspots, marts, profile, reports, similar, versions
+from salesline.operators import analysis, approx, checks, clean, dependencies, hotspots, marts, profile, reports, similar, trends, versions
 from salesline.plans import jobs
-from salesline.schema import STAGING_TABLE, TEXT_COLUMNS
+from salesline.schema import PARSED_COLUMNS, STAGING_TABLE, TEXT_COLUMNS
 from salesline.session import scratch_dir
 from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
@@ -512,6 +514,40 @@ def compare_fact_versions(
     return versions.compare_versions(*[run.write(name, table) for name, table in sides.items()])
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the fact that determine others, with the number of exceptions."""
+    rows = new_run(spark, "dependencies").write("parsed_columns", fact(spark, data_dir).select(*PARSED_COLUMNS))
+    return dependencies.column_dependencies(rows, list(PARSED_COLUMNS))
+
+
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each product sells at a new level."""
+    return trends.level_shifts(fact(spark, data_dir))
+
+
+def forecast_category_revenue(spark: SparkSession, data_dir: str, first_month: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Expected revenue of each category in three months, with what really came."""
+    return trends.forecast_revenue(fact(spark, data_dir), first_month)
+
+
+def complete_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the fact with missing buyers, states and sellers filled in; returns what was filled."""
+    run = new_run(spark, "completion")
+    return jobs.complete_order_lines(run, jobs.build_clean_fact(run, staging(spark, data_dir)))
+
+
+def publish_dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes dimension tables and a fact with their keys; returns the dimensions' rows."""
+    run = new_run(spark, "model")
+    return jobs.publish_dimensional_model(run, jobs.build_clean_fact(run, staging(spark, data_dir)))
+
+
+def publish_pseudonymous_fact(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Writes and returns the fact with stand-ins for orders, customers and sellers."""
+    run = new_run(spark, "sharing")
+    return jobs.publish_pseudonymous_fact(run, jobs.build_clean_fact(run, staging(spark, data_dir)), secret)
+
+
 # ------------------------------------------------------------------ streaming
 
 

@@ -96,6 +96,9 @@ QUERIES_WITH_SQL = (
     "misspelt_values",
     "reject_hotspots",
     "compare_fact_versions",
+    "column_dependencies",
+    "complete_order_lines",
+    "publish_dimensional_model",
 )
 
 _HEADER = re.compile(r"^--\s*(needs|bind|variant):\s*(.*)$")
