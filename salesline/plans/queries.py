@@ -574,6 +574,7 @@ def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _stream_run(spark, "stream-load")
     manifest = table(spark, data_dir, "uploads")
     streaming.run_to_end(streaming.start_load_stream(run, _stream_lines(spark, data_dir), manifest))
+    streaming.settle(run, manifest)
     lines = table(spark, data_dir, "csv_upload_lines")
     return _stream_table(run, streaming.ROWS_TABLE, upload_parsing.staged_rows(upload_parsing.classify_lines(lines, manifest)))
 

@@ -11,25 +11,26 @@ streaming queries turn them into tables:
   valid ones to a streaming fact and refreshes the monthly mart for the
   months each micro-batch touched, so late rows update their own month.
 
-A data line needs its upload's header, which may arrive in an earlier or a
-later micro-batch. A stateful step keyed by upload id keeps each header once
-seen and holds back the data lines that arrive before it. Sinks write through
-a `TableStore` with the micro-batch id as the version, so a batch that is run
-again after a restart finds its output committed and writes nothing twice;
-the checkpoint keeps source offsets and state across restarts.
+A data line needs its upload's header and its entry in the manifest, which may
+arrive in an earlier or a later micro-batch. Headers once seen are kept in a
+table, and lines that still lack one of the two wait in another; every
+micro-batch tries them again by a join, so a large upload is never held in one
+task. Lines of unlisted uploads are quarantined at once, and `settle` does the
+same with lines whose header never came; both leave the quarantine if they can
+be loaded after all. Sinks write through a `TableStore` with the micro-batch id
+as the version, so a batch that is run again after a restart finds its output
+committed and writes nothing twice; the checkpoint keeps source offsets and
+state across restarts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesline.functions.barrier import project_once
 from salesline.operators import clean, marts
@@ -38,10 +39,8 @@ from salesline.sources import uploads as upload_parsing
 from salesline.sources.tables import TableStore
 
 LINE_SCHEMA = "line_id bigint, upload_id bigint, line_number bigint, line string"
-_WITH_HEADER_SCHEMA = "line_id bigint, upload_id bigint, line_number bigint, line string, header_line string"
-# Header line once seen, and the data lines that arrived before it as JSON.
-_HEADER_STATE_SCHEMA = "header_line string, pending string"
-
+HEADERS_TABLE = "stream_upload_headers"
+WAITING_TABLE = "stream_waiting_lines"
 ROWS_TABLE = "stream_upload_rows"
 QUARANTINE_TABLE = "stream_upload_quarantine"
 DISTINCT_TABLE = "stream_distinct_rows"
@@ -58,56 +57,8 @@ def read_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def classified_stream(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Stream of classified data lines (columns of `classify_attached`).
-
-    Lines of uploads missing from the manifest are quarantined without waiting
-    for a header; the others pass through the per-upload header state.
-    """
-    # Defined here so that it is shipped to the Python workers by value and
-    # needs nothing from this package there.
-    def _with_header(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit data lines of one upload with its header line, holding lines back until it is known."""
-        header, pending = (None, [])
-        if state.exists:
-            header, pending_json = state.get
-            pending = json.loads(pending_json) if pending_json else []
-        for pdf in batches:
-            heads = pdf[pdf["line_number"] == 1]
-            if header is None and len(heads):
-                header = heads["line"].iloc[0]
-            data = pdf[pdf["line_number"] != 1][["line_id", "upload_id", "line_number", "line"]]
-            if header is None:
-                pending.extend(data.astype(object).values.tolist())
-                continue
-            if pending:
-                held = pd.DataFrame(pending, columns=["line_id", "upload_id", "line_number", "line"])
-                pending = []
-                yield held.assign(header_line=header)
-            if len(data):
-                yield data.assign(header_line=header)
-        state.update((header, json.dumps(pending) if pending else None))
-
-    listed = manifest.select("upload_id", F.lit(True).alias("in_manifest"))
-    tagged = lines.join(listed, "upload_id", "left")
-    orphans = tagged.where(F.col("in_manifest").isNull() & (F.col("line_number") != 1)).select(
-        "line_id", "upload_id", "line_number", "line", F.lit(None).cast("string").alias("header_line"),
-        "in_manifest",
-    )
-    # Header names and their check, computed once per line from the header
-    # line the state attached.
-    known = tagged.where(F.col("in_manifest").isNotNull()).select(
-        "line_id", "upload_id", "line_number", "line"
-    )
-    with_header = known.groupBy("upload_id").applyInPandasWithState(
-        _with_header, _WITH_HEADER_SCHEMA, _HEADER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    ).withColumn("in_manifest", F.lit(True))
-    both = orphans.unionByName(with_header)
-    keep = ["line_id", "upload_id", "line_number", "line", "in_manifest"]
-    attached = project_once(
-        both, {**{c: F.col(c) for c in keep}, **upload_parsing.header_columns(F.col("header_line"))}
-    )
-    return upload_parsing.classify_attached(attached)
+# The manifest, or a function that reads it as it is now.
+Manifest = DataFrame | Callable[[], DataFrame]
 
 
 @dataclass
@@ -123,27 +74,93 @@ class StreamRun:
         return f"batch-{batch_id:012d}"
 
 
-def start_load_stream(run: StreamRun, lines: DataFrame, manifest: DataFrame, available_now: bool = True):
+def _attached(run: StreamRun, lines: DataFrame, manifest: Manifest) -> DataFrame:
+    """Data lines with their upload's header and manifest entry, as far as these have come."""
+    listed = (manifest if isinstance(manifest, DataFrame) else manifest()).select("upload_id", F.lit(True).alias("in_manifest"))
+    known = run.store.read(HEADERS_TABLE).join(listed, "upload_id", "full_outer")
+    return lines.join(known, "upload_id", "left")
+
+
+def _complete() -> Column:
+    """Whether a line's upload is listed and its header known."""
+    return F.col("in_manifest").isNotNull() & F.col("header").isNotNull()
+
+
+def _malformed(attached: DataFrame) -> DataFrame:
+    return upload_parsing.malformed_lines(upload_parsing.classify_attached(attached))
+
+
+def load_batch(run: StreamRun, batch: DataFrame, manifest: Manifest, version: str) -> None:
+    """Load what can be parsed of a micro-batch and of the lines that waited; keep the rest waiting.
+
+    The waiting lines are written last, which marks the batch as done.
+    """
+    store = run.store
+    if store.has_version(WAITING_TABLE, version):
+        return
+    heads = project_once(batch.where("line_number = 1"), {"upload_id": F.col("upload_id"), **upload_parsing.header_columns(F.col("line"))})
+    store.write(HEADERS_TABLE, heads, mode="append", version=version)
+    lines = batch.where("line_number != 1").withColumn("quarantined", F.lit(False))
+    if store.exists(WAITING_TABLE):
+        lines = lines.unionByName(store.read(WAITING_TABLE))
+    attached = _attached(run, lines, manifest).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unlisted, complete = F.col("in_manifest").isNull(), _complete()
+        ready = attached.where(complete)
+        store.write(ROWS_TABLE, upload_parsing.staged_rows(upload_parsing.classify_attached(ready)), mode="append", version=version)
+        store.write(QUARANTINE_TABLE, _malformed(attached.where(complete & ~F.col("quarantined") | unlisted & ~F.col("quarantined"))), mode="append", version=version)
+        again = ready.where("quarantined")
+        if not again.isEmpty():
+            # Lines that were quarantined too early leave the quarantine, or stay with another reason.
+            rest = store.read(QUARANTINE_TABLE).join(again.select("line_id"), "line_id", "left_anti")
+            store.write(QUARANTINE_TABLE, rest.unionByName(_malformed(again)), version=f"{version}-again")
+        waiting = attached.where(~complete).select(*batch.columns, (F.col("quarantined") | unlisted).alias("quarantined"))
+        store.write(WAITING_TABLE, waiting, version=version)
+    finally:
+        attached.unpersist()
+
+
+def settle(run: StreamRun, manifest: Manifest) -> None:
+    """End a run as a batch load of the same lines would.
+
+    Lines of uploads that have been listed meanwhile are loaded, and those that
+    still wait for a header are quarantined. They keep waiting, so a header
+    that comes later still loads them.
+    """
+    store = run.store
+    if not store.exists(WAITING_TABLE):
+        return
+    if not _attached(run, store.read(WAITING_TABLE), manifest).where(_complete()).isEmpty():
+        nothing = store.spark.createDataFrame([], LINE_SCHEMA)
+        load_batch(run, nothing, manifest, f"{store.describe(WAITING_TABLE).version}-retried")
+    version = f"{store.describe(WAITING_TABLE).version}-settled"
+    waiting = store.read(WAITING_TABLE)
+    open_lines = waiting.where("NOT quarantined")
+    if not open_lines.isEmpty():
+        store.write(QUARANTINE_TABLE, _malformed(_attached(run, open_lines, manifest)), mode="append", version=version)
+        store.write(WAITING_TABLE, waiting.withColumn("quarantined", F.lit(True)), version=version)
+
+
+def start_load_stream(run: StreamRun, lines: DataFrame, manifest: Manifest, available_now: bool = True):
     """Parse arriving lines into staging rows and quarantined lines."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        version = run.batch_version(batch_id)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            run.store.write(ROWS_TABLE, upload_parsing.staged_rows(batch), mode="append", version=version)
-            run.store.write(
-                QUARANTINE_TABLE, upload_parsing.malformed_lines(batch), mode="append", version=version
-            )
-        finally:
-            batch.unpersist()
+        load_batch(run, batch, manifest, run.batch_version(batch_id))
 
-    writer = classified_stream(lines, manifest).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", run.checkpoint("load")
-    )
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", run.checkpoint("load"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def loaded_stream(run: StreamRun) -> DataFrame:
+    """Stream of the rows that the load stream writes. A part written again after a stop repeats equal rows."""
+    store, schema = run.store, ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+    schema = f"upload_id bigint, line_number bigint, {schema}"
+    if not store.exists(ROWS_TABLE):
+        store.write(ROWS_TABLE, store.spark.createDataFrame([], schema), mode="append", version="empty")
+    return store.spark.readStream.schema(schema).parquet(f"{store.root}/{ROWS_TABLE}/data/*")
+
+
 def _refresh_months(run: StreamRun, batch_fact: DataFrame, version: str) -> None:
     """Recompute the monthly mart rows of the months in `batch_fact`, keep the others."""
     touched = [r[0] for r in batch_fact.select("order_month").distinct().collect()]
@@ -158,15 +175,20 @@ def _refresh_months(run: StreamRun, batch_fact: DataFrame, version: str) -> None
     run.store.write(MONTHLY_TABLE, fresh.coalesce(1), version=version)
 
 
-def start_clean_stream(run: StreamRun, lines: DataFrame, manifest: DataFrame, available_now: bool = True):
+def start_clean_stream(run: StreamRun, lines: DataFrame, manifest: Manifest, available_now: bool = True):
     """Distinct rows, rejects, fact rows and the monthly mart from arriving lines.
 
+    The load stream runs before it, or beside it if both run on. A row that is
+    written twice after a stop is dropped here like any other copy.
+
     The deduplication state holds a digest of every distinct row seen; with a large
     backlog, run it on the RocksDB state store so the state lives off the
     heap.
     """
-    loaded = classified_stream(lines, manifest).where(F.col("status") == F.lit(upload_parsing.LOADED))
-    rows = upload_parsing.staged_rows(loaded).select(*STAGING_COLUMNS)
+    load = start_load_stream(run, lines, manifest, available_now)
+    if available_now:
+        run_to_end(load)
+    rows = loaded_stream(run).select(*STAGING_COLUMNS)
     # JSON leaves out NULL fields, so a NULL and an empty text give different digests.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGING_COLUMNS)), 256))
     distinct_rows = rows.withColumn("row_digest", digest).dropDuplicates(["row_digest"]).drop("row_digest")
