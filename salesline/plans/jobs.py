@@ -238,14 +238,8 @@ def refresh_aggregate_marts(run: Run, fact: DataFrame) -> DataFrame:
 
 
 def _enter(run: Run, ledger: str, lines: DataFrame, stage: str, mode: str) -> None:
-    """Store lines of a ledger in parts, so that later reads can leave most of them out."""
-    version = run.version(f"{ledger}-{stage}")
-    if not run.store.has_version(ledger, version):
-        path = run.store.write_files(ledger, lines.repartition(order_ledger.PART, "order_id"), partition_by=(order_ledger.PART,))
-        # A partitioned write of no lines leaves no file that a reader could take the columns from.
-        if run.store.spark.read.schema(lines.schema).parquet(path).isEmpty():
-            path = run.store.write_files(ledger, lines.limit(0))
-        run.store.commit(ledger, path, mode=mode, version=version)
+    """Store lines of a ledger in the order of their parts, so that later reads can skip most files."""
+    run.store.write(ledger, lines, mode=mode, version=run.version(f"{ledger}-{stage}"), cluster_by=(order_ledger.PART,))
 
 
 def open_ledgers(run: Run, fact: DataFrame) -> None:
