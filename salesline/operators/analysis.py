@@ -107,23 +107,28 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def order_products(fact: DataFrame) -> DataFrame:
-    """Each product once for every order that holds it."""
-    return fact.select("order_id", *PRODUCT).distinct()
+    """Each product once for every order that holds it, with the number of products in the order."""
+    in_order = F.count("*").over(Window.partitionBy("order_id"))
+    return fact.select("order_id", *PRODUCT).distinct().withColumn("products", in_order)
 
 
-def bought_together(baskets: DataFrame) -> DataFrame:
+def bought_together(baskets: DataFrame, products_at_once: int = 500) -> DataFrame:
     """Pairs of products that share orders, with their lift over chance.
 
     `baskets` is the stored result of `order_products`, as it is read for the
-    pairs, the orders of each product and the number of orders.
+    pairs, the orders of each product and the number of orders. Orders with
+    more than `products_at_once` products are paired in parts: each product
+    belongs to one part and meets all products of the order there.
     """
     def side(s: str) -> list[Column]:
         return [F.col("product_category").alias(f"category_{s}"), F.col("product_name").alias(f"product_{s}")]
 
-    a, b = baskets.select("order_id", *side("a")), baskets.select("order_id", *side("b"))
+    parts = F.ceil(F.col("products") / products_at_once).cast("int")
+    a = baskets.select("order_id", F.pmod(F.xxhash64(*PRODUCT), parts).cast("int").alias("part"), *side("a"))
+    b = baskets.select("order_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *side("b"))
     in_order = F.struct("category_a", "product_a") < F.struct("category_b", "product_b")
     together = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "part"])
         .where(in_order)
         .groupBy("category_a", "product_a", "category_b", "product_b")
         .agg(F.count("*").alias("orders_together"))

@@ -37,20 +37,33 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def category_sales(fact: DataFrame) -> DataFrame:
-    """Revenue, distinct orders, average ticket and recognized revenue per category."""
+def category_totals(fact: DataFrame) -> DataFrame:
+    """What both category marts are made of: revenue and distinct orders per category.
+
+    An order counts as returned in a category when any of its rows there is.
+    """
     per_order = _per_order(
         fact,
         ["product_category"],
         net=F.sum("net_revenue"),
         recognized=F.sum("recognized_net_revenue"),
+        any_returned=F.max("returned"),
     )
-    agg = per_order.groupBy("product_category").agg(
+    return per_order.groupBy("product_category").agg(
         revenue_total("net").alias("net_revenue"),
         F.count("*").alias("order_count"),
         revenue_total("recognized").alias("recognized_net_revenue"),
+        F.count_if(F.col("any_returned")).alias("returned_orders"),
     )
-    return agg.select(
+
+
+def category_sales(fact: DataFrame) -> DataFrame:
+    """Revenue, distinct orders, average ticket and recognized revenue per category."""
+    return sales_from_totals(category_totals(fact))
+
+
+def sales_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "product_category",
         "net_revenue",
         "order_count",
@@ -92,20 +105,16 @@ def region_channel_sales(fact: DataFrame) -> DataFrame:
 
 
 def category_returns(fact: DataFrame) -> DataFrame:
-    """Distinct orders, returned orders and return rate per category.
+    """Distinct orders, returned orders and return rate per category."""
+    return returns_from_totals(category_totals(fact))
 
-    An order counts as returned in a category when any of its rows there is.
-    """
-    per_order = _per_order(fact, ["product_category"], any_returned=F.max("returned"))
-    agg = per_order.groupBy("product_category").agg(
-        F.count("*").alias("total_orders"),
-        F.count_if(F.col("any_returned")).alias("returned_orders"),
-    )
-    return agg.select(
+
+def returns_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "product_category",
-        "total_orders",
+        F.col("order_count").alias("total_orders"),
         "returned_orders",
-        percent_rate("returned_orders", "total_orders").alias("return_rate_pct"),
+        percent_rate("returned_orders", "order_count").alias("return_rate_pct"),
     )
 
 
@@ -130,6 +139,8 @@ MART_BUILDERS = {
     "agg_region_channel_sales": region_channel_sales,
     "agg_category_returns": category_returns,
 }
+# Marts that are read off the category totals.
+FROM_CATEGORY_TOTALS = {"agg_category_sales": sales_from_totals, "agg_category_returns": returns_from_totals}
 
 
 def customer_concentration(fact: DataFrame) -> DataFrame:

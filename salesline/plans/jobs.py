@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.operators import analysis, checks, clean, marts, modelling, order_ledger, profile, repair, reports
+from salesline.operators import analysis, checks, clean, layout, marts, modelling, order_ledger, profile, repair, reports
 from salesline.schema import FACT_CLUSTER_KEYS, FACT_COLUMNS, FACT_TABLE, MART_TABLES, OPTIONAL_COLUMNS, STAGING_COLUMNS, STAGING_TABLE
 from salesline.sources import upload_checks
 from salesline.sources import uploads as upload_parsing
@@ -155,6 +155,28 @@ def build_clean_fact(
     return run.store.read(FACT_TABLE)
 
 
+def arrange_fact(run: Run, rows_per_file: int = 2_000_000, least_files: int = 64) -> DataFrame:
+    """Store the published fact anew so that a filter on any cluster key skips files.
+
+    The rows stay the same; until the new files are complete, readers see the
+    former ones. Returns, for each common value of a key, its rows and how many
+    rows lie in the files that a filter on it had to read before and has to now.
+    """
+    store, keys = run.store, FACT_CLUSTER_KEYS
+    before = run.write("fact_file_ranges_before", layout.file_ranges(store.read(FACT_TABLE), keys))
+    values = run.write("common_key_values", layout.common_values(store.read(FACT_TABLE), keys))
+    if not run.done(FACT_TABLE, "arranged"):
+        fact = store.read(FACT_TABLE)
+        common = {k: [] for k in keys}
+        for r in values.collect():  # at most 2 ** layout.BITS for each key
+            common[r.key].append(r.value)
+        files = max(least_files, -(-fact.count() // rows_per_file))
+        path = store.write_files(FACT_TABLE, layout.along_curve(fact, common, files, "order_id"))
+        store.commit(FACT_TABLE, path, version=run.version("arranged"), description=FACT_DESCRIPTION, cluster_by=keys)
+    after = layout.file_ranges(store.read(FACT_TABLE), keys)
+    return layout.rows_to_read(layout.rows_to_read(values, before, "rows_read_before"), after, "rows_read_after")
+
+
 def reject_quarantine(run: Run, raw: DataFrame) -> DataFrame:
     """Write every distinct raw row the fact drops, with its first failed rule."""
     return run.write(REJECTS_TABLE, clean.rejects(clean.dedup_exact(raw)))
@@ -228,11 +250,14 @@ def refresh_aggregate_marts(run: Run, fact: DataFrame) -> DataFrame:
     """Rebuild the five marts from one fact snapshot; report rows written.
 
     Adaptive execution sizes each mart's final aggregation and output files;
-    a mart is never squeezed into one task.
+    a mart is never squeezed into one task. Both category marts come from one
+    pass over the fact.
     """
     counts = []
+    totals = run.write("category_totals", marts.category_totals(fact))
     for name, builder in marts.MART_BUILDERS.items():
-        written = run.write(name, builder(fact))
+        from_totals = marts.FROM_CATEGORY_TOTALS.get(name)
+        written = run.write(name, from_totals(totals) if from_totals else builder(fact))
         counts.append((name, written.count()))
     return run.store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 

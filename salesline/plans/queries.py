@@ -434,6 +434,13 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.revenue_restatement(rows, manifest)
 
 
+def arrange_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the fact so that filters on any key skip files; returns the rows each filter reads before and after."""
+    run = new_run(spark, "arrangement")
+    jobs.build_clean_fact(run, staging(spark, data_dir))
+    return jobs.arrange_fact(run)
+
+
 # ------------------------------------------------------------------ analyses
 
 
