@@ -397,10 +397,10 @@ def loaded_upload_ids(store: TableStore) -> DataFrame | None:
     return store.spark.read.parquet(*logs).select("upload_id")
 
 
-def quarantined_line_ids(store: TableStore) -> DataFrame | None:
-    """Ids of the lines that earlier loads quarantined."""
+def quarantined_line_ids(store: TableStore) -> DataFrame:
+    """Ids of the lines that earlier loads, at least one, quarantined."""
     paths = [p for p in (_tag(c, UPLOAD_QUARANTINE_TABLE) for c in _staging_appends(store)) if p]
-    return store.spark.read.parquet(*paths).select("line_id") if paths else None
+    return store.spark.read.parquet(*paths).select("line_id")
 
 
 def _finish_loads(store: TableStore) -> None:
@@ -434,13 +434,13 @@ def ingest_csv_uploads(run: Run, lines: DataFrame, manifest: DataFrame) -> DataF
     version = run.version("staging_append")
     if not store.has_version(STAGING_TABLE, version):
         done = loaded_upload_ids(store)
-        todo = manifest if done is None else manifest.join(done, "upload_id", "left_anti")
-        lines_todo = lines.join(todo.select("upload_id"), "upload_id", "left_semi")
-        orphans = lines.join(manifest.select("upload_id"), "upload_id", "left_anti")
-        quarantined = quarantined_line_ids(store)
-        if quarantined is not None:
-            orphans = orphans.join(quarantined, "line_id", "left_anti")
-        lines_todo = lines_todo.unionByName(orphans.select(lines_todo.columns))
+        todo, lines_todo = manifest, lines
+        if done is not None:
+            todo = manifest.join(done, "upload_id", "left_anti")
+            listed, unloaded = (upload_parsing.sent_if_few(ids.select("upload_id")) for ids in (manifest, todo))
+            orphans = lines.join(listed, "upload_id", "left_anti").join(quarantined_line_ids(store), "line_id", "left_anti")
+            lines_todo = lines.join(unloaded, "upload_id", "left_semi")
+            lines_todo = lines_todo.unionByName(orphans.select(lines_todo.columns))
         output = upload_parsing.line_output(upload_parsing.classify_lines(lines_todo, manifest))
         path = store.write_files("upload_lines_parsed", output, partition_by=("status",))
         written = spark.read.schema(output.schema).parquet(path)

@@ -239,3 +239,16 @@ def test_upload_quality_by_source(spark):
     assert [tuple(r) for r in rows] == [
         ("manual", dt.date(2024, 1, 1), 2, 5, 2, 3, 1, 40.0, 33.33)
     ]
+
+
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_headers_reach_their_lines_by_broadcast_or_shuffle(spark, sf0001, monkeypatch, few):
+    monkeypatch.setattr(uploads, "FEW_UPLOADS", few)
+    lines = spark.read.parquet(f"{sf0001}/csv_upload_lines.parquet")
+    manifest = spark.read.parquet(f"{sf0001}/uploads.parquet")
+    classified = uploads.classify_lines(lines, manifest)
+    hints = classified._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
+    assert hints == (1 if few else 0)
+    assert classified.count() == lines.count()
+    counts = uploads.load_summary(classified, manifest).agg(F.sum("loaded_rows"), F.sum("data_lines")).first()
+    assert 0.98 < counts[0] / counts[1] < 1
