@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.llm.tables import keep_best, numbered, saved
+from salesline.llm.tables import TEXT_KEY, keep_best, numbered, saved, text_version
 
 BASE = 256
 MODULUS = 2**255 - 19
@@ -55,19 +55,23 @@ def _pieces(data: Column, piece_bytes: int) -> Column:
     return F.transform(starts, lambda i: F.substring(data, i * piece_bytes + 1, F.lit(piece_bytes)))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id, version and the text as bytes; missing text counts as empty."""
+    return docs.select("doc_id", text_version(), F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("data"))
+
+
 def fingerprint_documents(docs: DataFrame, piece_bytes: int = PIECE_BYTES, modulus: int = MODULUS) -> DataFrame:
-    """doc_id, n_bytes, fingerprint and text_sha256 of every row of `docs`."""
-    data = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
-    rows = docs.select("doc_id", data.alias("data")).withColumn("n_bytes", F.octet_length("data"))
+    """doc_id, version, n_bytes, fingerprint and text_sha256 of every row of `docs`."""
+    rows = _texts(docs).withColumn("n_bytes", F.octet_length("data"))
     digest = F.sha2("data", 256).alias("text_sha256")
-    short = rows.where(F.col("n_bytes") <= piece_bytes).select("doc_id", "n_bytes", _fingerprint(F.col("data"), modulus).alias("fingerprint"), digest)
+    short = rows.where(F.col("n_bytes") <= piece_bytes).select(*TEXT_KEY, "n_bytes", _fingerprint(F.col("data"), modulus).alias("fingerprint"), digest)
     # Rows get their number before they are written, so that a task that runs again finds the same one.
     long = saved(rows.where(F.col("n_bytes") > piece_bytes).withColumn("row", F.monotonically_increasing_id()), "long-documents")
     pieces = long.select("row", F.posexplode(_pieces(F.col("data"), piece_bytes)).alias("piece", "data")).repartition("row", "piece")
     hashed = pieces.select("row", "piece", F.octet_length("data").alias("n"), _fingerprint(F.col("data"), modulus).alias("value"))
     whole = hashed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("piece", "n", "value"))).alias("parts"))
     whole = whole.select("row", _combined(F.col("parts"), modulus).alias("fingerprint"))
-    return short.unionByName(long.select("row", "doc_id", "n_bytes", digest).join(whole, "row").drop("row"))
+    return short.unionByName(long.select("row", *TEXT_KEY, "n_bytes", digest).join(whole, "row").drop("row"))
 
 
 def deduplicate_exact(docs: DataFrame, piece_bytes: int = PIECE_BYTES, modulus: int = MODULUS) -> DataFrame:
@@ -81,9 +85,10 @@ def deduplicate_exact(docs: DataFrame, piece_bytes: int = PIECE_BYTES, modulus:
     prints = saved(fingerprint_documents(docs, piece_bytes, modulus), "fingerprints")
     same = ["fingerprint", "n_bytes"]
     shared = prints.groupBy(*same).count().where("count > 1").drop("count")
-    members = prints.join(shared, same, "left_semi").select("doc_id", *same).distinct()
-    texts = docs.select("doc_id", F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("data"))
-    pieces = texts.join(members, "doc_id").select(*same, F.posexplode(_pieces(F.col("data"), piece_bytes)).alias("piece", "data"))
+    members = prints.join(shared, same, "left_semi").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), *same).distinct()
+    # A text finds its own fingerprint, also where many rows share a doc_id or have none.
+    own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
+    pieces = _texts(docs).join(members, own).select(*same, F.posexplode(_pieces(F.col("data"), piece_bytes)).alias("piece", "data"))
     # Equal pieces fall together before and in the shuffle; what is left counts the different texts at one place.
     unequal = pieces.groupBy(*same, "piece", "data").agg(F.lit(1).alias("one")).groupBy(*same, "piece").count().where("count > 1")
     unequal = unequal.select(*same, F.lit(True).alias("unequal")).distinct()

@@ -35,6 +35,14 @@ def test_one_row_stays_for_each_text_whatever_its_id(documents, keep, best):
     assert sorted((r.text, r.doc_id) for r in found.collect()) == sorted([(a, best), (b, 1), (c, None), (d, 3)])
 
 
+@pytest.mark.parametrize("modulus", [exact_dedup.MODULUS, 3])
+def test_exact_groups_of_rows_that_share_an_id_or_have_none(documents, modulus):
+    texts = [f"text {k % 20}" for k in range(60)]
+    rows = [(None if k % 3 == 0 else 7, t) for k, t in enumerate(texts)]
+    found = exact_dedup.deduplicate_exact(documents(rows), modulus=modulus).collect()
+    assert sorted((r.group_size, r.keep_id, r.text_sha256) for r in found) == sorted((3, 7, brute.sha(t)) for t in texts)
+
+
 def test_fingerprints_of_parts_combine():
     data = prose(1, 300).encode()
     whole = (len(data), int.from_bytes(data, "big") % exact_dedup.MODULUS)
