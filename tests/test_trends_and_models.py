@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -136,3 +137,29 @@ def test_dependencies_with_exceptions(spark):
     found = {tuple(r) for r in dependencies.column_dependencies(table, list("abcde")).collect()}
     assert {("a", None, "b", 2_002, 2), ("a", "d", "c", 2_000, 0)} <= found
     assert not any(r[1] and "a" in r[:2] and r[2] == "b" for r in found)
+
+
+def test_exceptions_as_by_counting_every_candidate(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = [(k := pick.randrange(90), pick.choice([None, k % 7, k % 7, 3]), pick.randrange(4), k // 9 if pick.random() < 0.9 else None) for _ in range(700)]
+    candidates = {p: [d for d in range(4) if d not in p] for n in (1, 2) for p in combinations(range(4), n)}
+    expected = {}
+    for place, (determinant, dependents) in enumerate(candidates.items()):
+        for d in dependents:
+            groups = {}
+            for row in rows:
+                if None not in (key := tuple(row[c] for c in determinant)) and row[d] is not None:
+                    groups.setdefault(key, Counter())[row[d]] += 1
+            counted = [g for g in groups.values() if g.total() > 1]
+            expected[place, d] = (sum(g.total() for g in counted), sum(g.total() - max(g.values()) for g in counted))
+    hashed = dependencies._hashed(spark.createDataFrame(rows, "a int, b int, c int, d int"), list("abcd"))
+    # Groups that go on in the next batch count as one.
+    monkeypatch.setattr(dependencies, "FEW_VALUES", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    try:
+        look = lambda one_in: {(r.determinant, r.dependent): (r.counted_rows, r.exceptions) for r in dependencies.count_exceptions(hashed, candidates, [90, 7, 4, 10], one_in).collect()}
+        found, part = look(1), look(2)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == expected
+    assert part and all(exceptions <= expected[k][1] for k, (_, exceptions) in part.items())
