@@ -34,15 +34,12 @@ def row_copies(raw: DataFrame, cols: Sequence[str] = STAGING_COLUMNS) -> DataFra
 def duplicate_profile(raw: DataFrame, cols: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """`raw_rows, unique_raw_rows, exact_duplicate_rows` (surplus copies).
 
-    Grouping on the whole row keeps NULL equal to NULL; a multi-column
-    distinct count would skip rows holding any NULL. The row count reads no
-    column data, and the distinct rows are the cleaning's own deduplication,
-    so a query that also builds the fact shuffles the raw table once.
+    Rows are told apart by 128 bits of digests, which keep NULL equal to NULL,
+    so the rows themselves are not shuffled for a count.
     """
-    total = raw.agg(F.count("*").alias("raw_rows"))
-    distinct = clean.dedup_exact(raw) if tuple(cols) == STAGING_COLUMNS else raw.select(*cols).distinct()
-    unique = distinct.agg(F.count("*").alias("unique_raw_rows"))
-    return total.crossJoin(unique).select(
+    copies = raw.select(*clean.row_digests(cols)).groupBy("digest_1", "digest_2").agg(F.count("*").alias("copies"))
+    counts = copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"), F.count("*").alias("unique_raw_rows"))
+    return counts.select(
         "raw_rows",
         "unique_raw_rows",
         (F.col("raw_rows") - F.col("unique_raw_rows")).alias("exact_duplicate_rows"),

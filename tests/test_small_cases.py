@@ -150,3 +150,18 @@ def test_average_ticket_and_order_counts(spark):
             {"order_id": "C", "unit_price": "0.00", "quantity": "1", "discount_pct": "0"}]
     r = marts.category_sales(clean.build_fact(raw_rows(spark, rows))).first()
     assert (r.net_revenue, r.order_count, r.average_ticket) == (Decimal("20.01"), 3, Decimal("6.67"))
+
+
+def test_equal_rows_meet_before_they_are_compared(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/stg_sales_raw.parquet")
+    clustered = clean.dedup_clustered(raw, ("product_category", "region"))
+    for distinct in (clean.dedup_exact(raw), clean.row_copies(raw), clustered):
+        prepared = distinct._jdf.queryExecution().executedPlan().toString()
+        assert prepared.count("Exchange ") == 1 and "Aggregate" not in prepared.split("Exchange ")[1]
+    assert clustered.exceptAll(clean.dedup_exact(raw)).count() == 0 and clustered.count() == clean.dedup_exact(raw).count()
+
+
+def test_null_and_empty_text_are_told_apart(spark):
+    rows = [{"state": None, "region": "a"}, {"state": "a", "region": None}, {"state": "", "region": "a"}, {"state": None, "region": "a"}]
+    row = profile.duplicate_profile(raw_rows(spark, rows)).first()
+    assert (row.raw_rows, row.unique_raw_rows, row.exact_duplicate_rows) == (4, 3, 1)
