@@ -19,6 +19,22 @@ from salesline.schema import STAGING_COLUMNS
 SPELT_COLUMNS = ("region", "channel", "product_category", "product_name", "payment_status", "salesperson")
 # A value is probably meant if it stands on at least so many times as many rows.
 TIMES_AS_COMMON = 5
+# Either half tells most rows apart: one has order and product, the other customer, date and amounts.
+ORDER_HALF = ("order_id", "customer_name", "region", "product_name", "quantity", "discount_pct", "payment_status")
+HALVES = (ORDER_HALF, tuple(c for c in STAGING_COLUMNS if c not in ORDER_HALF))
+
+
+def alike_rows(distinct_rows: DataFrame) -> DataFrame:
+    """Rows that agree with another one on either half of the columns, among them all near duplicates.
+
+    Two rows that differ in one column are equal in the half without it. Other
+    rows need no comparison by every single column.
+    """
+    digests = [F.xxhash64(F.lit(k), *half) for k, half in enumerate(HALVES)]
+    halves = distinct_rows.select("row", F.explode(F.array(*digests)).alias("half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("rows")).where("rows > 1")
+    rows = halves.join(shared, "half", "left_semi").select("row").distinct()
+    return distinct_rows.join(rows, "row", "left_semi")
 
 
 def masked_digests(distinct_rows: DataFrame) -> DataFrame:

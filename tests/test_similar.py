@@ -30,6 +30,16 @@ def test_pairs_that_differ_in_one_column(spark):
     assert found == expected and len(expected) > 20
 
 
+def test_only_rows_that_share_half_of_their_columns_are_compared_by_each(spark):
+    # Made-up lines: one entered again with another status, the others different in both halves.
+    lines = [{"payment_status": "paid"}, {"payment_status": "pending"}]
+    lines += [{"order_id": f"SO-{k}", "customer_id": f"CUS-{k}"} for k in range(2, 30)]
+    rows = clean.dedup_exact(raw_rows(spark, lines)).withColumn("row", F.monotonically_increasing_id()).cache()
+    alike = similar.alike_rows(rows)
+    assert sorted(r.payment_status for r in alike.collect()) == ["paid", "pending"]
+    assert [(r.column_name, r.other_value) for r in similar.near_duplicates(alike).collect()] == [("payment_status", "pending")]
+
+
 def one_edit(a, b):
     """Whether one edit without digits turns a into b."""
     letters = {c for c in a + b if not c.isdigit()}
