@@ -33,16 +33,20 @@ def _month(date: str | Column) -> Column:
     return F.trunc(date, "month")
 
 
-def conflicting_orders(fact: DataFrame) -> DataFrame:
+def order_versions(fact: DataFrame) -> DataFrame:
+    """Each combination of the order columns within an order, with its number of lines."""
+    return fact.groupBy("order_id", *ORDER_LEVEL_COLUMNS).agg(F.count("*").alias("lines"))
+
+
+def conflicting_orders(versions: DataFrame) -> DataFrame:
     """Order columns that hold several values within one order; NULL is no value.
 
-    Lines of an order that agree on every column are merged first, so most
-    orders reach the distinct counts as one row.
+    `versions` comes from `order_versions` and is read twice, so it should be a
+    stored table. Most orders have one version and need no distinct counts.
     """
-    versions = fact.groupBy("order_id", *ORDER_LEVEL_COLUMNS).agg(F.count("*").alias("lines"))
-    per_order = versions.groupBy("order_id").agg(
-        F.sum("lines").alias("fact_rows"), *[F.count_distinct(c).alias(c) for c in ORDER_LEVEL_COLUMNS]
-    )
+    sizes = versions.groupBy(F.col("order_id").alias("order")).agg(F.sum("lines").alias("fact_rows"), F.count("*").alias("versions"))
+    several = versions.join(sizes.where("versions > 1"), F.col("order_id").eqNullSafe(F.col("order")))
+    per_order = several.groupBy("order_id", "fact_rows").agg(*[F.count_distinct(c).alias(c) for c in ORDER_LEVEL_COLUMNS])
     counts = per_order.unpivot(["order_id", "fact_rows"], list(ORDER_LEVEL_COLUMNS), "column_name", "distinct_values")
     return counts.where("distinct_values >= 2").select("order_id", "column_name", "distinct_values", "fact_rows")
 

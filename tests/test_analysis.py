@@ -8,7 +8,7 @@ import pytest
 
 from helpers import raw_rows
 from oracle import normalized
-from salesline.operators import clean, marts
+from salesline.operators import analysis, clean, marts
 from salesline.plans import jobs, queries
 from salesline.schema import FACT_TABLE, MART_TABLES, STAGING_TABLE
 from salesline.session import scratch_dir
@@ -89,3 +89,10 @@ def test_resent_uploads_have_equal_lines(spark):
         "upload_id bigint, file_name string, uploaded_at timestamp_ntz",
     )
     assert [tuple(r) for r in resent_uploads(lines, uploads).collect()] == [(1, 2, 3, False)]
+
+
+def test_orders_whose_lines_disagree(spark):
+    rows = [{}, {"quantity": "4"}, {"order_id": "SO-2"}, {"order_id": "SO-2", "state": "RJ", "customer_id": None}, {"order_id": "SO-2", "state": "MG"}]
+    versions = analysis.order_versions(clean.build_fact(raw_rows(spark, rows))).cache()
+    assert sorted((r.order_id, r.lines) for r in versions.collect()) == [("SO-1", 2), ("SO-2", 1), ("SO-2", 1), ("SO-2", 1)]
+    assert [tuple(r) for r in analysis.conflicting_orders(versions).collect()] == [("SO-2", "state", 3, 3)]
