@@ -23,18 +23,21 @@ def complete_lines(fact: DataFrame) -> DataFrame:
     on one. A name that is still missing is the one that most rows have for
     the same customer, the first of equally common ones.
     """
+    # Only rows with a gap are joined; all others go straight to the copy.
+    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in COMPLETED_COLUMNS])
     one = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"order_{c}") for c in COMPLETED_COLUMNS]
-    gaps = F.count_if(F.greatest(*[F.col(c).isNull().cast("int") for c in COMPLETED_COLUMNS]) == 1)
-    orders = fact.groupBy("order_id").agg(gaps.alias("gaps"), *one).where("gaps > 0").drop("gaps")
-    rows = fact.join(orders, "order_id", "left")
+    orders = fact.groupBy("order_id").agg(F.count_if(~whole).alias("gaps"), *one).where("gaps > 0").drop("gaps")
+    rows = fact.where(~whole).join(orders, "order_id", "left")
     rows = rows.select(*fact.columns, *[F.coalesce(c, f"order_{c}").alias(f"new_{c}") for c in COMPLETED_COLUMNS])
-    names = rows.where("new_customer_id IS NOT NULL AND new_customer_name IS NOT NULL").groupBy("new_customer_id", "new_customer_name").agg(F.count("*").alias("n"))
+    untouched = fact.where(whole).select(*fact.columns, *[F.col(c).alias(f"new_{c}") for c in COMPLETED_COLUMNS])
+    known = untouched.unionByName(rows).where("new_customer_id IS NOT NULL AND new_customer_name IS NOT NULL")
+    names = known.groupBy("new_customer_id", "new_customer_name").agg(F.count("*").alias("n"))
     order = Window.partitionBy("new_customer_id").orderBy(F.desc("n"), "new_customer_name")
     usual = names.withColumn("place", F.row_number().over(order)).where("place = 1").select("new_customer_id", F.col("new_customer_name").alias("usual_name"))
     rows = rows.join(usual, "new_customer_id", "left").withColumn("new_customer_name", F.coalesce("new_customer_name", "usual_name"))
     filled = [F.when(F.col(c).isNull() & F.col(f"new_{c}").isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(f"new_{c}").alias("filled_value"))) for c in COMPLETED_COLUMNS]
     columns = [F.col(f"new_{c}").alias(c) if c in COMPLETED_COLUMNS else F.col(c) for c in fact.columns]
-    return rows.select(*columns, F.array_compact(F.array(*filled)).alias("filled"))
+    return untouched.unionByName(rows.drop("usual_name")).select(*columns, F.array_compact(F.array(*filled)).alias("filled"))
 
 
 def filled_values(completed: DataFrame) -> DataFrame:

@@ -129,6 +129,20 @@ def test_completed_copy_changes_nothing_else(spark, odd):
     assert missing(fact) - missing(completed) == filled.agg(F.sum("filled_rows")).first()[0] > 0
 
 
+def plan_lines(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_rows_without_gaps_are_copied_without_a_join(spark):
+    fact = clean.build_fact(raw_rows(spark, [{}, {"salesperson": None}, {"order_id": "SO-2", "customer_name": None}])).localCheckpoint()
+    completed = modelling.complete_lines(fact)
+    copied = [line for line in plan_lines(completed) if line.startswith(":")]
+    assert copied and not any("Join" in line for line in copied)
+    assert sorted((r.order_id, len(r.filled), r.salesperson, r.customer_name) for r in completed.collect()) == [
+        ("SO-1", 0, "Test Seller", "Test Buyer"), ("SO-1", 1, "Test Seller", "Test Buyer"), ("SO-2", 1, "Test Seller", "Test Buyer")
+    ]
+
+
 def test_dependencies_with_exceptions(spark):
     # b follows from a but for two rows, and c from a and d together.
     rows = [(k % 20, (k % 20) // 2, (k % 20 + k % 7) % 5, k % 7, None if k % 3 else k) for k in range(2_000)]
