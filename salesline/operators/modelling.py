@@ -65,13 +65,19 @@ def dimension(fact: DataFrame, name: str) -> DataFrame:
 
 
 def keyed_fact(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """The fact with the attributes of all dimensions replaced by their keys; NULL is a value like any other."""
-    for name, table in dimensions.items():
+    """The fact with the attributes of all dimensions replaced by their keys; NULL is a value like any other.
+
+    Customers come last: their table can be too large to send to every task,
+    and the rows shuffled for them then have keys in place of the other texts.
+    """
+    replaced = {a for name in dimensions for a in DIMENSIONS[name]}
+    columns = [*[c for c in fact.columns if c not in replaced], *map(dimension_key, dimensions)]
+    for name, table in sorted(dimensions.items(), key=lambda d: d[0] == "dim_customer"):
         attributes = DIMENSIONS[name]
         other = table.withColumnsRenamed({a: f"dim_{a}" for a in attributes})
         same = reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(f"dim_{a}")) for a in attributes])
         fact = fact.join(other, same).drop(*attributes, *[f"dim_{a}" for a in attributes])
-    return fact
+    return fact.select(*columns)
 
 
 def dimension_sizes(dimensions: dict[str, DataFrame], keyed: DataFrame) -> DataFrame:

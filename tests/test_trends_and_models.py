@@ -117,6 +117,13 @@ def test_dimensions_join_back_to_the_fact(spark, odd):
     assert joined.exceptAll(fact).count() == 0 == fact.exceptAll(joined).count()
 
 
+def test_fact_has_other_keys_when_it_is_joined_with_customers(spark):
+    fact = clean.build_fact(raw_rows(spark, [{}, {"customer_id": None}])).localCheckpoint()
+    keyed = modelling.keyed_fact(fact, {name: modelling.dimension(fact, name) for name in modelling.DIMENSIONS})
+    assert "customer_id" in next(line for line in plan_lines(keyed) if "Join" in line)
+    assert keyed.columns[-5:] == [modelling.dimension_key(name) for name in modelling.DIMENSIONS] and keyed.count() == 2
+
+
 def test_completed_copy_changes_nothing_else(spark, odd):
     run = jobs.Run(TableStore(spark, scratch_dir(spark, "complete")), "r")
     fact = jobs.build_clean_fact(run, queries.staging(spark, odd))
