@@ -165,3 +165,18 @@ def test_null_and_empty_text_are_told_apart(spark):
     rows = [{"state": None, "region": "a"}, {"state": "a", "region": None}, {"state": "", "region": "a"}, {"state": None, "region": "a"}]
     row = profile.duplicate_profile(raw_rows(spark, rows)).first()
     assert (row.raw_rows, row.unique_raw_rows, row.exact_duplicate_rows) == (4, 3, 1)
+
+
+def shuffled_columns(df) -> str:
+    """The columns of the rows that the first exchange moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return plan.split(") Exchange\n")[1].splitlines()[0]
+
+
+def test_fact_shuffles_only_the_columns_in_use(spark):
+    rows = [{}, {}, {"payment_status": " Paid"}, {"salesperson": None}, {"salesperson": ""}, {"quantity": "none"}]
+    fact = clean.build_fact(raw_rows(spark, rows))
+    assert fact.count() == clean.build_fact(raw_rows(spark, rows), whole=True).count() == 4
+    columns = shuffled_columns(fact.groupBy("region").agg(F.count_distinct("order_id")))
+    assert "order_id" in columns and "digest_1" in columns
+    assert "customer_name" not in columns and "quantity" not in columns
