@@ -141,21 +141,20 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 def profile_summary(raw: DataFrame) -> DataFrame:
     """One row: duplicate profile and the row counts of the three format probes.
 
-    The probes are evaluated once per distinct row and weighted by its number
-    of copies, on top of the duplicate profile's aggregate: one scan, one
-    shuffle, and copies still count each time.
+    Each row is probed where it is read. Only its digests and the three answers
+    are shuffled, and a task keeps no text of the rows that it counts.
     """
-    copies = row_copies(raw)
-
-    def weighted(probe):
-        return F.coalesce(F.sum(F.when(probe, F.col("copies"))), F.lit(0)).cast("bigint")
-
+    probes = {
+        "uncastable_quantity_rows": parsing.parse_integer("quantity").isNull(),
+        "nonstandard_price_rows": parsing.has_nonstandard_money_chars("unit_price"),
+        "percent_discount_rows": F.col("discount_pct").contains("%"),
+    }
+    probed = raw.select(*clean.row_digests(STAGING_COLUMNS), *[F.coalesce(p, F.lit(False)).alias(n) for n, p in probes.items()])
+    copies = probed.repartition(*clean.DIGESTS).groupBy(*clean.DIGESTS, *probes).agg(F.count("*").alias("copies"))
     return copies.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count("*").alias("unique_raw_rows"),
-        weighted(parsing.parse_integer("quantity").isNull()).alias("uncastable_quantity_rows"),
-        weighted(parsing.has_nonstandard_money_chars("unit_price")).alias("nonstandard_price_rows"),
-        weighted(F.col("discount_pct").contains("%")).alias("percent_discount_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(n), F.col("copies"))), F.lit(0)).cast("bigint").alias(n) for n in probes],
     ).select(
         "raw_rows",
         "unique_raw_rows",

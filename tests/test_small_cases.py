@@ -180,3 +180,10 @@ def test_fact_shuffles_only_the_columns_in_use(spark):
     columns = shuffled_columns(fact.groupBy("region").agg(F.count_distinct("order_id")))
     assert "order_id" in columns and "digest_1" in columns
     assert "customer_name" not in columns and "quantity" not in columns
+
+
+def test_profile_shuffles_no_text(spark):
+    rows = [{"quantity": None}, {"quantity": None}, {"unit_price": "R$ 1"}, {"discount_pct": None}, {"discount_pct": "5%"}]
+    summary = profile.profile_summary(raw_rows(spark, rows))
+    assert tuple(summary.first()) == (5, 4, 1, 2, 1, 1)
+    assert "order_id" not in shuffled_columns(summary) and "digest_1" in shuffled_columns(summary)
