@@ -187,3 +187,12 @@ def test_profile_shuffles_no_text(spark):
     summary = profile.profile_summary(raw_rows(spark, rows))
     assert tuple(summary.first()) == (5, 4, 1, 2, 1, 1)
     assert "order_id" not in shuffled_columns(summary) and "digest_1" in shuffled_columns(summary)
+
+
+def test_orders_are_added_up_where_copies_are_removed(spark):
+    rows = [{}, {}, {"quantity": "1"}, {"order_id": " SO-1"}, {"order_id": "SO-2", "product_name": "B"}]
+    fact = clean.build_fact(raw_rows(spark, rows))
+    for builder in (marts.monthly_sales, marts.product_sales, marts.region_channel_sales):
+        mart = builder(fact)
+        assert mart._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+        assert sum(r.order_count for r in mart.collect()) == 2
