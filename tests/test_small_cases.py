@@ -196,3 +196,17 @@ def test_orders_are_added_up_where_copies_are_removed(spark):
         mart = builder(fact)
         assert mart._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
         assert sum(r.order_count for r in mart.collect()) == 2
+
+
+def test_all_marts_come_from_one_shuffle_of_the_fact(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(marts, "ROWS_PER_PART", 500)
+    fact = clean.build_fact(spark.read.parquet(f"{sf0001}/stg_sales_raw.parquet"))
+    exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange ") for df in (fact, marts.all_totals(fact))]
+    assert exchanges == [1, 3]
+    fact = fact.cache()
+    totals = marts.all_totals(fact).cache()
+    for name, builder in marts.MART_BUILDERS.items():
+        whole, read = builder(fact), marts.mart_from_totals(totals, name)
+        assert whole.dtypes == read.dtypes
+        assert whole.exceptAll(read).count() == 0 == read.exceptAll(whole).count()
+    assert marts.all_totals(fact.limit(0)).count() == 0
