@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hmac
 from functools import reduce
 
@@ -96,6 +97,11 @@ def dimension_sizes(dimensions: dict[str, DataFrame], keyed: DataFrame) -> DataF
 STAND_INS = {"order_id": "order_key", "customer_id": "customer_key", "salesperson": "salesperson_key"}
 
 
+def as_text(digest: bytes) -> str:
+    """The whole digest in 43 letters, digits, `-` and `_`: stand-ins are most of the shared table."""
+    return base64.urlsafe_b64encode(digest).rstrip(b"=").decode()
+
+
 def pseudonymous(fact: DataFrame, secret: bytes) -> DataFrame:
     """The fact without names, its orders, customers and sellers replaced by keyed digests.
 
@@ -107,7 +113,7 @@ def pseudonymous(fact: DataFrame, secret: bytes) -> DataFrame:
         @F.arrow_udf("string")
         def digest(values: pa.Array) -> pa.Array:
             kind = hmac.digest(secret, column.encode(), "sha256")
-            return pa.array([None if v is None else hmac.digest(kind, v.encode(), "sha256").hex() for v in values.to_pylist()], pa.string())
+            return pa.array([None if v is None else as_text(hmac.digest(kind, v.encode(), "sha256")) for v in values.to_pylist()], pa.string())
 
         return digest(F.col(column)).alias(STAND_INS[column])
 

@@ -189,6 +189,11 @@ def test_profile_shuffles_no_text(spark):
     assert "order_id" not in shuffled_columns(summary) and "digest_1" in shuffled_columns(summary)
 
 
+def test_clustered_rows_carry_no_text_twice(spark):
+    columns = shuffled_columns(clean.dedup_clustered(raw_rows(spark, [{}]), ("product_category", "region", "channel")))
+    assert columns.startswith("Input [17]")
+
+
 def test_orders_are_added_up_where_copies_are_removed(spark):
     rows = [{}, {}, {"quantity": "1"}, {"order_id": " SO-1"}, {"order_id": "SO-2", "product_name": "B"}]
     fact = clean.build_fact(raw_rows(spark, rows))

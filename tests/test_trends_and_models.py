@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import math
 import random
@@ -96,6 +97,12 @@ def test_shared_fact(spark, sf0001, odd):
         assert shared.exceptAll(again).count() == 0 and shared.select("order_key").intersect(other.select("order_key")).count() == 0
 
 
+def test_stand_ins_hold_the_whole_digest_in_few_characters(spark):
+    row = modelling.pseudonymous(clean.build_fact(raw_rows(spark, [{}])), b"made-up secret for this test").first()
+    for key in modelling.STAND_INS.values():
+        assert len(row[key]) == 43 and len(base64.urlsafe_b64decode(row[key] + "=")) == 32
+
+
 def test_secret_is_in_no_plan_and_no_file(spark):
     secret = b"made-up secret for this test"
     run = jobs.Run(TableStore(spark, scratch_dir(spark, "share")), "r")
