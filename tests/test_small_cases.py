@@ -215,3 +215,10 @@ def test_all_marts_come_from_one_shuffle_of_the_fact(spark, sf0001, monkeypatch)
         assert whole.dtypes == read.dtypes
         assert whole.exceptAll(read).count() == 0 == read.exceptAll(whole).count()
     assert marts.all_totals(fact.limit(0)).count() == 0
+
+
+def test_fact_can_be_compared_with_its_stored_copy(spark, tmp_path):
+    fact = clean.build_fact(raw_rows(spark, [{}, {}, {"order_id": "SO-2"}]))
+    fact.write.parquet(f"{tmp_path}/fact")
+    stored = spark.read.parquet(f"{tmp_path}/fact")
+    assert fact.exceptAll(stored).count() == 0 == stored.exceptAll(fact).count()
